@@ -23,23 +23,30 @@ def file_day_counts(days: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def file_row_counts(lake_files: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows held by each listed file, zero for files without rows."""
-    per_file = days.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+def rows_per_file(days: DataFrame) -> DataFrame:
+    """Trip rows per ``source_file``: ``source_file, rows``."""
+    return days.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def file_row_counts(lake_files: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Rows held by each listed file, zero for files without rows.
+
+    ``per_file`` is ``source_file, rows``, from ``rows_per_file`` over trip
+    tables or from ``farebox.sources.lake.lake_file_rows`` over a lake directory.
+    """
     return (lake_files.select("path")
             .join(per_file, F.col("path") == F.col("source_file"), "left")
-            .select("path", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+            .select("path", F.coalesce("rows", F.lit(0)).cast("bigint").alias("row_count")))
 
 
-def service_row_counts(lake_files: DataFrame, days: DataFrame) -> DataFrame:
-    """Files and rows per service that has files; rows are counted from the trip tables.
+def service_row_counts(lake_files: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Files and rows per service that has files.
 
     Rows count toward the service named by their own ``source_file``, so the
     row counts add up to all trip rows even for a file missing from the listing.
     """
     files = (lake_files.groupBy(service_of("path").alias("service"))
              .agg(F.count(F.lit(1)).alias("file_count")))
-    per_file = days.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     rows = (per_file.groupBy(service_of("source_file").alias("service"))
             .agg(F.sum("rows").alias("row_count")))
     return (files.join(rows, "service", "left")

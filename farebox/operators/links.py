@@ -79,10 +79,23 @@ def _ship_page_scan() -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over all cores when the input has fewer partitions than that.
+
+    Parsing costs far more than moving the page text, so a table stored as a few
+    large row groups is redistributed round-robin before the scan; an input that
+    already has enough partitions is left as it is.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Every anchor with an href of every page, in document order, with its sections."""
     _ship_page_scan()
-    return (pages.select("page_id", F.col("fetched_at").cast("timestamp_ntz"), "html")
+    return (_spread(pages.select("page_id", F.col("fetched_at").cast("timestamp_ntz"), "html"))
             .mapInArrow(_anchor_batches, ANCHOR_SCHEMA))
 
 
@@ -94,7 +107,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def year_section_headers(pages: DataFrame) -> DataFrame:
     """``page_id, year`` of each collapsed year heading; a repeated heading gives one row."""
     _ship_page_scan()
-    return (pages.select("page_id", "html")
+    return (_spread(pages.select("page_id", "html"))
             .mapInArrow(_heading_batches, HEADING_SCHEMA))
 
 

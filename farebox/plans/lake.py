@@ -21,12 +21,14 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def file_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trip rows held by each listed file, zero for files without rows."""
-    return inventory.file_row_counts(_lake_files(spark, root), read_trip_days(spark, root))
+    per_file = inventory.rows_per_file(read_trip_days(spark, root))
+    return inventory.file_row_counts(_lake_files(spark, root), per_file)
 
 
 def service_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files and trip rows per service, across all files and layouts."""
-    return inventory.service_row_counts(_lake_files(spark, root), read_trip_days(spark, root))
+    per_file = inventory.rows_per_file(read_trip_days(spark, root))
+    return inventory.service_row_counts(_lake_files(spark, root), per_file)
 
 
 def total_row_count(spark: SparkSession, root: str) -> DataFrame:

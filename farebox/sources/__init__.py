@@ -3,6 +3,7 @@
 from farebox.sources.lake import (
     file_inventory,
     folder_predicate,
+    lake_file_rows,
     list_lake_files,
     read_lake,
     read_year_folder,
@@ -30,6 +31,7 @@ __all__ = [
     "TripLayout",
     "file_inventory",
     "folder_predicate",
+    "lake_file_rows",
     "list_lake_files",
     "read_lake",
     "read_summary_csv",

@@ -88,6 +88,27 @@ def list_lake_files(spark: SparkSession, lake_root: str) -> DataFrame:
     )
 
 
+def lake_file_rows(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows per data file of a lake directory, whatever each file's schema: ``source_file, rows``.
+
+    The files are read with a one-column placeholder schema that no file holds,
+    so no column data is decoded and conflicting layouts never meet; each row
+    keeps only its file path. A file that cannot be read fails the job rather
+    than being skipped. Files without rows do not appear; join the listing from
+    ``list_lake_files`` to report them as zeros.
+    """
+    placeholder = StructType.fromJson(
+        {"type": "struct", "fields": [{"name": "__farebox_no_column", "type": "integer",
+                                       "nullable": True, "metadata": {}}]})
+    rows = (spark.read.schema(placeholder)
+            .option("ignoreCorruptFiles", "false")
+            .option("ignoreMissingFiles", "false")
+            .parquet(f"{lake_root.rstrip('/')}/*/*/*.parquet"))
+    return (rows.select(F.regexp_extract(F.col("_metadata.file_path"), _LAKE_RELATIVE, 1)
+                        .alias("source_file"))
+            .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def file_inventory(lake_files: DataFrame) -> DataFrame:
     """Data files per service and year folder, in folder order; no file is read."""
     return (lake_files

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import weekday_name, weekday_number
-from farebox.functions.paths import source_year_of
 from farebox.operators import demand
 from farebox.sources.layouts import HIGH_VOLUME, trip_days
 
@@ -81,13 +80,19 @@ def merge_batch(spark: SparkSession, trips: DataFrame, state_dir: str, batch_id:
     contrib_dir, daily_dir, log_dir = _paths(state_dir)
     if batch_id in committed_batches(spark, state_dir):
         return False
-    (file_contributions(trips).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_year", "source_file").parquet(contrib_dir))
-    years = [r[0] for r in trips.select(source_year_of("source_file").alias("y"))
-             .distinct().collect()]
+    # The batch's partial aggregates are small: gather each file's rows in one task so each
+    # partition gets one file, and keep them in memory for the two uses below (recomputed
+    # from the batch if an executor holding them is lost).
+    contributions = file_contributions(trips).repartition("source_year", "source_file").cache()
+    try:
+        (contributions.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_year", "source_file").parquet(contrib_dir))
+        years = [r[0] for r in contributions.select("source_year").distinct().collect()]
+    finally:
+        contributions.unpersist()
     touched = spark.read.parquet(contrib_dir).where(F.col("source_year").isin(years))
-    (summarize_contributions(touched).write.mode("overwrite")
+    (summarize_contributions(touched).repartition(*KEYS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*KEYS).parquet(daily_dir))
     (spark.range(1).select(F.lit(batch_id).alias("batch_id"))

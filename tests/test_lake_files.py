@@ -44,7 +44,8 @@ def test_read_lake_and_listing(spark, scratch_dir):
     assert {r.source_year for r in one.collect()} == {2019} and one.count() == 2
     listing = lake.list_lake_files(spark, scratch_dir)
     assert listing.count() == 3
-    counts = {r.path: r.row_count for r in inventory.file_row_counts(listing, every).collect()}
+    per_file = inventory.rows_per_file(every)
+    counts = {r.path: r.row_count for r in inventory.file_row_counts(listing, per_file).collect()}
     assert counts["HighVolume/2020/fhvhv_tripdata_2020-02.parquet"] == 0
     assert sum(counts.values()) == 3
 
@@ -121,3 +122,25 @@ def test_out_of_month_and_gaps(spark):
     assert tuple(row) == ("HighVolume/2019/f_2019-02.parquet", 30, 1, 1, 1)
     gaps = [r.missing_day for r in inventory.pickup_day_gaps(files, days).collect()]
     assert gaps == [dt.date(2019, 2, 1)]
+
+
+def test_lake_rows_across_conflicting_layouts(spark, scratch_dir):
+    build_lake(spark, scratch_dir)
+    os.makedirs(f"{scratch_dir}/YellowTaxi/2009")
+    # Same column, different physical types: a plain read of both files would fail.
+    write_file(spark, [(1,), (2,)], "passenger_count bigint",
+               f"{scratch_dir}/YellowTaxi/2009/yellow_tripdata_2009-01.parquet")
+    write_file(spark, [(1.5,)], "passenger_count double",
+               f"{scratch_dir}/YellowTaxi/2009/yellow_tripdata_2009-02.parquet")
+    counts = {r.source_file: r.rows for r in lake.lake_file_rows(spark, scratch_dir).collect()}
+    assert counts == {
+        "HighVolume/2019/fhvhv_tripdata_2019-12.parquet": 2,
+        "HighVolume/2020/fhvhv_tripdata_2020-01.parquet": 1,
+        "YellowTaxi/2009/yellow_tripdata_2009-01.parquet": 2,
+        "YellowTaxi/2009/yellow_tripdata_2009-02.parquet": 1,
+    }
+    listing = lake.list_lake_files(spark, scratch_dir)
+    rows = lake.lake_file_rows(spark, scratch_dir)
+    per_service = {r.service: (r.file_count, r.row_count)
+                   for r in inventory.service_row_counts(listing, rows).collect()}
+    assert per_service == {"HighVolume": (3, 3), "YellowTaxi": (2, 3)}
