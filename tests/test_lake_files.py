@@ -144,3 +144,23 @@ def test_lake_rows_across_conflicting_layouts(spark, scratch_dir):
     per_service = {r.service: (r.file_count, r.row_count)
                    for r in inventory.service_row_counts(listing, rows).collect()}
     assert per_service == {"HighVolume": (3, 3), "YellowTaxi": (2, 3)}
+
+
+def test_mixed_layouts_read_per_layout(spark, scratch_dir):
+    from farebox.sources import layout_groups
+
+    os.makedirs(f"{scratch_dir}/YellowTaxi/2009")
+    os.makedirs(f"{scratch_dir}/YellowTaxi/2015")
+    write_file(spark, [("VTS", "2009-01-04 02:52:00", 2, "Cash")],
+               "vendor_name string, Trip_Pickup_DateTime string, Passenger_Count bigint, "
+               "Payment_Type string", f"{scratch_dir}/YellowTaxi/2009/yellow_tripdata_2009-01.parquet")
+    # One folder, two physical types for passenger_count, and the fee in two spellings.
+    write_file(spark, [(1, 3, 2.5)], "VendorID bigint, passenger_count bigint, airport_fee double",
+               f"{scratch_dir}/YellowTaxi/2015/yellow_tripdata_2015-01.parquet")
+    write_file(spark, [(2, 4.9, 1.25)], "VendorID bigint, passenger_count double, Airport_fee double",
+               f"{scratch_dir}/YellowTaxi/2015/yellow_tripdata_2015-02.parquet")
+    assert layout_groups.file_layouts(spark, scratch_dir, "YellowTaxi").select("layout").distinct().count() == 3
+    rows = layout_groups.read_normalized(spark, scratch_dir, "YellowTaxi").orderBy("vendor_id").collect()
+    assert [(r.vendor_id, r.passenger_count, r.airport_fee, r.payment_type, r.source_year) for r in rows] == [
+        ("1", 3, 2.5, None, 2015), ("2", 4, 1.25, None, 2015), ("VTS", 2, None, 2, 2009)]
+    assert rows[2].pickup_datetime == dt.datetime(2009, 1, 4, 2, 52)
