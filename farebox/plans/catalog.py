@@ -59,6 +59,8 @@ JOBS: dict[str, Job] = {
     "latest_download_targets": links.latest_download_targets,
     "pending_downloads": links.pending_downloads,
     "daily_summary_stream": daily_stream.daily_summary_stream,
+    "zone_daily_pickups": demand.zone_daily_pickups,
+    "base_daily_trips": demand.base_daily_trips,
 }
 
 # Jobs whose rows come back in a stated order.

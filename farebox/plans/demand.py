@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import demand, rollups
+from farebox.operators import demand, rollups, segments
 from farebox.plans.workspace import job_dir
-from farebox.sources.layouts import HIGH_VOLUME, trip_days
+from farebox.sources.layouts import FOR_HIRE, HIGH_VOLUME, trip_days
 from farebox.sources.summary_csv import read_summary_csv, write_summary_csv
 from farebox.sources.tables import read_table, read_trip_days
 
@@ -126,3 +126,13 @@ def daily_summary_by_service_year(spark: SparkSession, root: str,
     frame = demand.daily_summary(read_trip_days(spark, root), BY_SERVICE_YEAR)
     write_summary_csv(frame, out, BY_SERVICE_YEAR)
     return read_summary_csv(spark, out, BY_SERVICE_YEAR).drop("summary_file")
+
+
+def zone_daily_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """High-volume pickups and mean miles per pickup day and pickup zone."""
+    return segments.zone_daily_pickups(read_table(spark, root, HIGH_VOLUME.table))
+
+
+def base_daily_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips and shared trips per dispatching base and pickup day."""
+    return segments.base_daily_trips(read_table(spark, root, FOR_HIRE.table))
