@@ -1,8 +1,8 @@
 """Lake accounting: rows per file, per service and per year folder, and file validation.
 
-All of these start from ``file_day_counts``: trip rows grouped by their file and
-pickup day. That aggregation is combined map-side, so its output has one row
-per file and day however large or skewed the files are; every later step
+All of these start by grouping trip rows by their file (and, where the day
+matters, by pickup day). That aggregation is combined map-side, so its output
+has one row per file (and day) however large or skewed the files are; every later step
 (parsing the month a file is named for, joining the file listing, expanding
 calendars) runs on that small table rather than on trip rows. The file listing
 ``lake_files(path, ...)`` drives the joins, so files without rows report zeros.
@@ -71,10 +71,8 @@ def service_yearly_totals(lake_files: DataFrame, days: DataFrame) -> DataFrame:
     """Rows and trips with a pickup per listed (service, year folder); zeros for empty folders."""
     folders = lake_files.select(service_of("path").alias("service"),
                                 source_year_of("path").alias("source_year")).distinct()
-    per_file = (file_day_counts(days)
-                .groupBy("source_file")
-                .agg(F.sum("rows").alias("rows"),
-                     F.sum(F.when(F.col("pickup_day").isNotNull(), F.col("rows"))).alias("trips")))
+    per_file = (days.groupBy("source_file")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count("pickup_day").alias("trips")))
     per_folder = (per_file
                   .groupBy(service_of("source_file").alias("service"),
                            source_year_of("source_file").alias("source_year"))

@@ -86,10 +86,13 @@ def _spread(pages: DataFrame) -> DataFrame:
     large row groups is redistributed round-robin before the scan; an input that
     already has enough partitions is left as it is.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    try:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        partitions = pages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view of DataFrames (Spark Connect) keep the input as it is.
+        return pages
+    return pages.repartition(cores) if partitions < cores else pages
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import dates, paths
 
+# Pickup texts made up for the test, most of them deliberately malformed.
 TEXTS = ["2009-01-04 02:52:00", "2009-01-04T02:52:00", "null", "", "junk", "#N/A", "2009",
          "0000-00-00 00:00:00", "2009-02-30 00:00:00", "2010-13-01 10:00:00",
          "2009-01-04 24:00:00", "2009-1-04 02:52:00", " 2009-01-04 02:52:00", None]

@@ -22,6 +22,8 @@ def write_file(spark, rows, schema, path):
 
 
 def build_lake(spark, root):
+    """A small lake of made-up trips: a December file with a New Year drop-off and a stray
+    2008 pickup, a January file, and an empty February file."""
     os.makedirs(f"{root}/HighVolume/2019")
     os.makedirs(f"{root}/HighVolume/2020")
     ts = dt.datetime
