@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import weekday_name, weekday_number
+from farebox.functions.dates import weekday_name, weekday_number, weekday_ordinal
 
 # Event kinds of a trip, their names, and the day-key column each is counted on.
 PICKUP, REQUEST, DROPOFF = 0, 1, 2
@@ -136,3 +136,28 @@ def join_daily_metrics(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         out = out.join(side, on=on, how="left")
     return out.select(*keys, "pickup", "trip_count", "request_count", "drop_count",
                       "average_miles")
+
+
+def hourly_profile(times: DataFrame, keys: Sequence[str] = ("service",)) -> DataFrame:
+    """Mean pickups per hour of day for each weekday: ``keys..., week, sort_dow, hour, trip_count``.
+
+    The mean runs over the days of that weekday with at least one pickup (per
+    keys); an hour without pickups on such a day counts as 0, so every weekday
+    present has all 24 hours. Pickups are first counted per day and hour,
+    partially aggregated, so every later step works on at most 24 rows per day.
+    """
+    ts = F.col("pickup_time")
+    day = F.to_date(ts)
+    per_hour = (times.where(ts.isNotNull())
+                .groupBy(*keys, day.alias("day"), F.hour(ts).alias("hour"))
+                .agg(F.count(F.lit(1)).alias("trips"))
+                .withColumn("week", weekday_name("day"))
+                .withColumn("sort_dow", weekday_ordinal("day")))
+    weekday = [*keys, "week", "sort_dow"]
+    sums = per_hour.groupBy(*weekday, "hour").agg(F.sum("trips").alias("trips"))
+    days = per_hour.groupBy(*weekday).agg(F.count_distinct("day").alias("days"))
+    grid = days.select(*weekday, "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return (grid.join(sums, [*weekday, "hour"], "left")
+            .select(*weekday, "hour",
+                    (F.coalesce("trips", F.lit(0)) / F.col("days")).cast("double")
+                    .alias("trip_count")))

@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "daily_summary_stream": daily_stream.daily_summary_stream,
     "zone_daily_pickups": demand.zone_daily_pickups,
     "base_daily_trips": demand.base_daily_trips,
+    "hourly_demand_profile": demand.hourly_demand_profile,
 }
 
 # Jobs whose rows come back in a stated order.

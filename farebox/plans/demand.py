@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import demand, rollups, segments
 from farebox.plans.workspace import job_dir
-from farebox.sources.layouts import FOR_HIRE, HIGH_VOLUME, trip_days
+from farebox.sources.layouts import FOR_HIRE, HIGH_VOLUME, LAYOUTS, pickup_times, trip_days
 from farebox.sources.summary_csv import read_summary_csv, write_summary_csv
 from farebox.sources.tables import read_table, read_trip_days
 
@@ -136,3 +136,12 @@ def zone_daily_pickups(spark: SparkSession, root: str) -> DataFrame:
 def base_daily_trips(spark: SparkSession, root: str) -> DataFrame:
     """For-hire trips and shared trips per dispatching base and pickup day."""
     return segments.base_daily_trips(read_table(spark, root, FOR_HIRE.table))
+
+
+def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean pickups per hour of day and weekday for every service."""
+    parts = [pickup_times(read_table(spark, root, lay.table), lay) for lay in LAYOUTS]
+    times = parts[0]
+    for p in parts[1:]:
+        times = times.unionByName(p)
+    return demand.hourly_profile(times)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import day_of, text_day
+from farebox.functions.dates import day_of, text_day, text_timestamp
 from farebox.functions.paths import source_year_of
 
 
@@ -37,6 +37,9 @@ class TripLayout:
             return F.lit(None).cast("date")
         return text_day(name) if self.text_times else day_of(name)
 
+    def time(self, name: str) -> Column:
+        return text_timestamp(name) if self.text_times else F.col(name)
+
 
 # The four stored layouts: table name, service folder, pickup, drop-off, request and miles columns.
 HIGH_VOLUME = TripLayout("hv_trips", "HighVolume", "pickup_datetime", "dropoff_datetime",
@@ -62,3 +65,12 @@ def trip_days(df: DataFrame, layout: TripLayout) -> DataFrame:
         layout.day(layout.dropoff).alias("dropoff_day"),
         miles.alias("miles"),
     )
+
+
+def pickup_times(df: DataFrame, layout: TripLayout) -> DataFrame:
+    """Trips of one layout as ``service, source_file, pickup_time`` (wall-clock timestamps).
+
+    Text times count only when they are a real date and time.
+    """
+    return df.select(F.lit(layout.service).alias("service"), F.col("source_file"),
+                     layout.time(layout.pickup).alias("pickup_time"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import demand, profiling, rollups
-from farebox.sources.layouts import HIGH_VOLUME, trip_days
+from farebox.sources.layouts import HIGH_VOLUME, pickup_times, trip_days
 
 SCHEMA = ("request_datetime timestamp_ntz, pickup_datetime timestamp_ntz, "
           "dropoff_datetime timestamp_ntz, trip_miles double, source_file string")
@@ -117,3 +117,14 @@ def test_summary_ignores_session_time_zone_and_partitioning(spark, days):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert shifted == base
+
+
+def test_hourly_profile_counts_empty_hours_as_zero(spark):
+    rows = [(*r, "HighVolume/2019/fhvhv_tripdata_2019-02.parquet") for r in SIX_TRIPS]
+    times = pickup_times(spark.createDataFrame(rows, SCHEMA), HIGH_VOLUME)
+    got = {(r.week, r.hour): r.trip_count for r in demand.hourly_profile(times).collect()}
+    assert len(got) == 3 * 24
+    # Two Fridays with pickups: 1 February at 09:05 and 23:55, 8 February at 10:05.
+    assert got[("Friday", 9)] == 0.5 and got[("Friday", 10)] == 0.5 and got[("Friday", 23)] == 0.5
+    assert got[("Friday", 0)] == 0.0
+    assert got[("Saturday", 0)] == 1.0
