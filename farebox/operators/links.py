@@ -73,7 +73,7 @@ def _ship_page_scan() -> None:
     """Send the page scan to Python workers with each task.
 
     Workers then need only PySpark and pyarrow, not this package, so the job
-    also runs where the package is installed on the driver alone.
+    also runs where the package is installed on the Spark driver alone.
     """
     for module in (html_links, sys.modules[__name__]):
         cloudpickle.register_pickle_by_value(module)

@@ -6,7 +6,7 @@ layouts. The files are therefore grouped by their stored schema: a Spark job
 lists the files and reads each footer on an executor (footers only, no data),
 then each group is read with its own schema, normalised to the declared
 schema, and the groups are stacked by name. Only the file paths of each group
-come back to the driver, as for any file listing.
+come back to the Spark driver, as for any file listing.
 """
 
 from __future__ import annotations

@@ -118,3 +118,53 @@ def test_extract_links_agrees_with_a_regex_scan(spark):
             expected += [(r.page_id, pos, t, h) for pos, (t, h) in enumerate(regex_links(r.html))]
     got = [tuple(r) for r in links.extract_links(table).collect()]
     assert sorted(got) == sorted(expected)
+
+
+_DIV = re.compile(r"<(/?)div\b([^>]*)>", re.I)
+
+
+def regex_sections(page: str) -> list[tuple[int, str, str]]:
+    """(year, title, href) of service anchors inside each year's first answer block.
+
+    Comments are removed, each answer block's end is found by counting nested
+    div tags, and anchors are numbered among all anchors with an href.
+    """
+    text = _COMMENT.sub("", page)
+    anchors = [(m.start(), a) for m in _ANCHOR.finditer(text)
+               for a in [{g.group(1).lower(): html.unescape(next(v for v in g.groups()[1:] if v is not None))
+                          for g in _ATTR.finditer(m.group(1))}] if "href" in a]
+    seen, blocks = set(), []
+    tags = list(_DIV.finditer(text))
+    for i, m in enumerate(tags):
+        if m.group(1):
+            continue
+        attrs = {g.group(1).lower(): html.unescape(next(v for v in g.groups()[1:] if v is not None))
+                 for g in _ATTR.finditer(m.group(2))}
+        ident = attrs.get("id", "")
+        if attrs.get("class") != "faq-answers" or "id" not in attrs or ident in seen:
+            continue
+        seen.add(ident)
+        if not re.fullmatch(r"faq[0-9]+", ident):
+            continue
+        depth, end = 0, len(text)
+        for n in tags[i:]:
+            depth += -1 if n.group(1) else 1
+            if depth == 0:
+                end = n.start()
+                break
+        blocks.append((int(ident[3:]), m.end(), end))
+    out = []
+    for pos, (start, a) in enumerate(anchors):
+        for year, lo, hi in blocks:
+            if lo <= start < hi and a.get("title") in links.SERVICE_YEARS:
+                out.append((year, a["title"], pos, a["href"]))
+    return out
+
+
+def test_service_year_links_agree_with_a_regex_scan(spark):
+    for scale in ("sf0.01", "odd"):
+        table = read_table(spark, data_dir(scale), "listing_pages")
+        expected = sorted((r.page_id, *x) for r in table.select("page_id", "html").collect()
+                          if r.html is not None for x in regex_sections(r.html))
+        got = sorted(tuple(r) for r in links.service_year_links(links.page_anchors(table)).collect())
+        assert got == expected
