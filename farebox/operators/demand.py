@@ -42,11 +42,9 @@ def trip_events(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     mean over pickups.
     """
     no_miles = F.lit(None).cast("double")
-    events = F.inline(F.array(
-        _event(PICKUP, "pickup_day", F.col("miles")),
-        _event(REQUEST, "request_day", no_miles),
-        _event(DROPOFF, "dropoff_day", no_miles),
-    ))
+    events = F.inline(F.array(*[
+        _event(kind, day, F.col("miles") if kind == PICKUP else no_miles)
+        for kind, day in EVENT_DAYS.items()]))
     return days.select(*keys, events).where(F.col("day").isNotNull())
 
 
