@@ -16,7 +16,8 @@ PAGE_JOBS = {"extract_links", "service_year_links", "year_section_headers", "dow
              "latest_download_targets", "pending_downloads"}
 WRITING_JOBS = {"daily_summary_by_year", "scan_summary_csv", "yearly_trip_report",
                 "daily_summary_by_service_year", "yellow_null_profile_by_year",
-                "write_null_profile", "yellow_normalize", "legacy_date_quarantine"}
+                "write_null_profile", "yellow_normalize", "legacy_date_quarantine",
+                "daily_summary_stream"}
 
 
 def plan(df) -> str:
