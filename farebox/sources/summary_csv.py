@@ -42,11 +42,14 @@ def write_summary_csv(df: DataFrame, path: str,
                       order_by: Sequence[str] = ("pickup",)) -> None:
     """Write one ordered CSV file per folder of ``partition_by``.
 
+    Columns are written in the summary file order whatever the input's order.
     Every folder's rows go to one task (the summary has at most a few hundred
     rows per folder), are sorted there, and land in a single file.
     """
     keys = list(partition_by)
-    (df.repartition(*keys)
+    columns = [*keys, *[f.name for f in SUMMARY_FIELDS]]
+    (df.select(*columns)
+       .repartition(*keys)
        .sortWithinPartitions(*keys, *order_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")

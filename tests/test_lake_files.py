@@ -166,3 +166,13 @@ def test_mixed_layouts_read_per_layout(spark, scratch_dir):
     assert [(r.vendor_id, r.passenger_count, r.airport_fee, r.payment_type, r.source_year) for r in rows] == [
         ("1", 3, 2.5, None, 2015), ("2", 4, 1.25, None, 2015), ("VTS", 2, None, 2, 2009)]
     assert rows[2].pickup_datetime == dt.datetime(2009, 1, 4, 2, 52)
+
+
+def test_year_folder_of_the_older_layout(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/2019")
+    ts = dt.datetime
+    for month in (1, 2):
+        write_file(spark, [(None, ts(2019, month, 3, 9, 0), ts(2019, month, 3, 9, 30), 1.0)], HV,
+                   f"{scratch_dir}/2019/fhvhv_tripdata_2019-0{month}.parquet")
+    df = lake.read_year_folder(spark, f"{scratch_dir}/2019")
+    assert df.count() == 2 and "trip_miles" in df.columns
