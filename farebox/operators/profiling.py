@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.dates import date_parts
 from farebox.functions.nulls import quoted
 
 
@@ -77,9 +78,9 @@ def sort_by_month_day(calendar: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 def guarded_date_parts(df: DataFrame, text_column: str, day: Column) -> DataFrame:
     """The text column beside the year, month and day of its date, null when not a date."""
+    parts = date_parts(day)
     return df.select(quoted(text_column).alias(text_column),
-                     F.year(day).alias("year"), F.month(day).alias("month"),
-                     F.dayofmonth(day).alias("day"))
+                     *[parts[p].alias(p) for p in ("year", "month", "day")])
 
 
 def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:
