@@ -1,17 +1,22 @@
-"""Compare a Spark result with rows computed by DuckDB over the same tables."""
+"""Compare a Spark result with rows computed by DuckDB over the same tables.
+
+Rows are matched as multisets: both sides are sorted on their values and
+compared pairwise, exact for everything but doubles, which must agree within
+a relative tolerance (two engines sum in different orders).
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ["hv_trips", "yellow_trips", "yellow_legacy_trips", "fhv_trips", "lake_files",
           "listing_pages"]
+REL_TOL = 1e-9
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -25,31 +30,45 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.12g}")
+def _plain(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def normalised(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _sort_key(doubles: set[int]):
+    """Sort on exact columns first, then on double columns, so rows pair up despite noise."""
+    def key(row: tuple) -> tuple:
+        exact = [(0, "") if v is None else (1, repr(_plain(v)))
+                 for i, v in enumerate(row) if i not in doubles]
+        approx = [(0, 0.0) if v is None else (2, 0.0) if math.isnan(v) else (1, float(v))
+                  for i, v in enumerate(row) if i in doubles]
+        return (*exact, *approx)
+    return key
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-12)
+    return _plain(a) == _plain(b)
+
+
+def _rows_equal(x: tuple, y: tuple) -> bool:
+    return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
 
 
-def assert_same_rows(df: DataFrame, names: list[str], rows: list[tuple], digits: int = 6,
+def assert_same_rows(df: DataFrame, names: list[str], rows: list[tuple],
                      ordered: bool = False) -> None:
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     got = [tuple(r) for r in df.collect()]
-    if ordered:
-        assert [tuple(_norm(v, digits) for v in r) for r in got] == \
-               [tuple(_norm(v, digits) for v in r) for r in rows]
-        return
-    a, b = normalised(got, digits), normalised(rows, digits)
-    if a != b:
-        only_spark = list((a - b).items())[:5]
-        only_duck = list((b - a).items())[:5]
-        raise AssertionError(f"{sum((a - b).values())} rows only in Spark, e.g. {only_spark}; "
-                             f"{sum((b - a).values())} only in DuckDB, e.g. {only_duck}")
+    want = [tuple(r) for r in rows]
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
+    if not ordered:
+        doubles = {i for r in got + want for i, v in enumerate(r) if isinstance(v, float)}
+        got, want = sorted(got, key=_sort_key(doubles)), sorted(want, key=_sort_key(doubles))
+    bad = [(g, w) for g, w in zip(got, want) if not _rows_equal(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. Spark {bad[0][0]} vs DuckDB {bad[0][1]}"
