@@ -72,17 +72,19 @@ def read_daily_table(spark: SparkSession, table_dir: str) -> DataFrame:
             .select(*[F.col("pickup") if c == "pickup" else F.col(f"r.{c}") for c in cols]))
 
 
-def daily_summary_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def daily_summary_stream(spark: SparkSession, root: str, out_dir: str | None = None,
+                         max_files_per_trigger: int = 64) -> DataFrame:
     """Run the streaming summary over the high-volume trip files of a folder, return the table.
 
-    The folder's ``hv_trips`` files are the stream source, one file per
-    micro-batch; the result, once all input is processed, equals the batch
-    daily summary.
+    The folder's ``hv_trips`` files are the stream source, at most
+    ``max_files_per_trigger`` per micro-batch (about five years of monthly
+    files at the default); the result, once all input is processed, equals the
+    batch daily summary.
     """
     out = out_dir or job_dir(spark, "daily_summary_stream")
     schema = read_table(spark, root, HIGH_VOLUME.table).schema
     query = start_daily_summary_stream(
         spark, root, schema, f"{out}/table", f"{out}/checkpoint",
-        file_glob=f"{HIGH_VOLUME.table}.parquet", max_files_per_trigger=1)
+        file_glob=f"{HIGH_VOLUME.table}.parquet", max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return read_daily_table(spark, f"{out}/table")
