@@ -6,6 +6,7 @@ from farebox.functions.dates import (
     month_of_file,
     text_day,
     text_timestamp,
+    wall_clock,
     weekday_name,
     weekday_number,
     weekday_ordinal,
@@ -32,6 +33,7 @@ __all__ = [
     "text_day",
     "text_timestamp",
     "url_file_name",
+    "wall_clock",
     "weekday_name",
     "weekday_number",
     "weekday_ordinal",

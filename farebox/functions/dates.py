@@ -28,6 +28,17 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
+def wall_clock(instant: Column | str, zone: str = "UTC") -> Column:
+    """Wall-clock time (``timestamp_ntz``) of an instant in an explicit time zone.
+
+    Built from the instant's epoch microseconds, so the session time zone
+    plays no part; a plain cast would use it.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), epoch)
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def text_day(text: Column | str) -> Column:
     """Date in the first ten characters of a text, or null.
 

@@ -8,6 +8,7 @@ columns with typed nulls. Unlisted source columns are dropped. All conversions
 are built-in expressions that give null, never an error, on bad input:
 
 - text times must read yyyy-MM-dd HH:mm:ss (space or T) and be a real instant;
+- stored instants (zone-aware timestamps) become their UTC wall-clock time;
 - fractional numbers cast to integers truncate toward zero, NaN becomes null;
 - numbers cast to text use their decimal form ("1");
 - payment texts are trimmed and matched ignoring case against the code list.
@@ -33,7 +34,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from farebox.functions.dates import text_timestamp
+from farebox.functions.dates import text_timestamp, wall_clock
 from farebox.functions.nulls import quoted
 from farebox.functions.paths import source_year_of
 
@@ -110,7 +111,7 @@ def convert(c: Column, source: DataType, target: StructField) -> Column:
         if isinstance(source, StringType):
             return text_timestamp(c)
         if isinstance(source, TimestampType):
-            return c.cast("timestamp_ntz")
+            return wall_clock(c)
     if isinstance(t, LongType) and isinstance(source, StringType) and target.name == "payment_type":
         return payment_code(c)
     if isinstance(t, StringType) and isinstance(source, NumericType):

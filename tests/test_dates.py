@@ -75,3 +75,17 @@ def test_null_indicator_and_date_parts(spark):
     rows = [tuple(r) for r in df.select(null_indicator("odd name"), parts["year"], parts["month"],
                                         parts["day"]).collect()]
     assert rows == [(1, 2019, 2, 28), (0, None, None, None), (0, None, None, None)]
+
+
+def test_wall_clock_ignores_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = []
+        for zone in ("UTC", "Asia/Seoul", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.sql("SELECT TIMESTAMP_LTZ'2019-02-01 09:05:18 UTC' AS t")
+            got.append(tuple(df.select(dates.wall_clock("t"),
+                                       dates.wall_clock("t", "America/New_York")).collect()[0]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert set(got) == {(dt.datetime(2019, 2, 1, 9, 5, 18), dt.datetime(2019, 2, 1, 4, 5, 18))}
