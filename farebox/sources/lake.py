@@ -54,14 +54,20 @@ def read_lake(spark: SparkSession, lake_root: str, service: str, year: int | Non
               schema: StructType | None = None) -> DataFrame:
     """Trip rows of one service, every year folder or just one, from a lake directory.
 
-    Only the chosen folders are listed and read. Each row keeps its file as
-    ``source_file`` (``service/year/file``) and its folder year as ``source_year``.
-    Pass ``schema`` to read files whose footers disagree on types.
+    Only the chosen folders are listed and read. Footers are merged (in a
+    Spark job), so a column that later files added, such as a new fee, is
+    kept and reads as null in older files. Each row keeps its file as
+    ``source_file`` (``service/year/file``) and its folder year as
+    ``source_year``. Files whose footers disagree on a column's type need
+    ``schema``, or ``farebox.sources.layout_groups`` to read them per layout.
     """
     folder = "*" if year is None else str(int(year))
     path = f"{lake_root.rstrip('/')}/{service}/{folder}/*.parquet"
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return with_source_year(_with_relative_path(reader.parquet(path)))
+    if schema is not None:
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
+    return with_source_year(_with_relative_path(df))
 
 
 def read_year_folder(spark: SparkSession, year_dir: str,

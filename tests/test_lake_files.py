@@ -176,3 +176,16 @@ def test_year_folder_of_the_older_layout(spark, scratch_dir):
                    f"{scratch_dir}/2019/fhvhv_tripdata_2019-0{month}.parquet")
     df = lake.read_year_folder(spark, f"{scratch_dir}/2019")
     assert df.count() == 2 and "trip_miles" in df.columns
+
+
+def test_columns_added_later_are_kept(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/HighVolume/2021")
+    os.makedirs(f"{scratch_dir}/HighVolume/2022")
+    ts = dt.datetime
+    write_file(spark, [(None, ts(2021, 5, 1, 9, 0), ts(2021, 5, 1, 9, 30), 1.0)], HV,
+               f"{scratch_dir}/HighVolume/2021/fhvhv_tripdata_2021-05.parquet")
+    write_file(spark, [(None, ts(2022, 5, 1, 9, 0), ts(2022, 5, 1, 9, 30), 1.0, 2.5)],
+               HV + ", airport_fee double",
+               f"{scratch_dir}/HighVolume/2022/fhvhv_tripdata_2022-05.parquet")
+    fees = {r.source_year: r.airport_fee for r in lake.read_lake(spark, scratch_dir, "HighVolume").collect()}
+    assert fees == {2021: None, 2022: 2.5}
