@@ -15,9 +15,8 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
-
 from farebox.plans.catalog import JOBS
+from farebox.session import get_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -34,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.root:
         parser.error("give a job from --list and a table folder")
-    spark = SparkSession.builder.appName(f"farebox {args.job}").getOrCreate()
+    spark = get_session(f"farebox {args.job}")
     job = JOBS[args.job]
     writes_itself = "out_dir" in inspect.signature(job).parameters
     if writes_itself and args.out:
