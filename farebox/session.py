@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -22,8 +23,19 @@ DEFAULTS = {
 
 
 def get_session(app: str = "farebox", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one with the defaults and ``conf`` applied."""
+    """The active session as it is, or a new one with the defaults and ``conf`` applied.
+
+    A default is applied only where the key is not configured already; ``conf``
+    is applied as given.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
+    given = SparkConf()
     builder = SparkSession.builder.appName(app)
-    for key, value in {**DEFAULTS, **(conf or {})}.items():
+    for key, value in DEFAULTS.items():
+        if not given.contains(key):
+            builder = builder.config(key, value)
+    for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
