@@ -59,12 +59,13 @@ def file_layouts(spark: SparkSession, lake_root: str, service: str) -> DataFrame
 
 def read_layout_groups(spark: SparkSession, lake_root: str, service: str) -> list[DataFrame]:
     """One DataFrame per stored layout of a service's files, each with ``source_file``."""
-    groups = (file_layouts(spark, lake_root, service)
-              .groupBy("layout").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-              .orderBy("layout").collect())
+    # The listing itself (one row per file) is what any file read hands the Spark driver.
+    groups: dict[str, list[str]] = {}
+    for row in file_layouts(spark, lake_root, service).collect():
+        groups.setdefault(row.layout, []).append(row.path)
     frames = []
-    for g in groups:
-        df = spark.read.parquet(*g.paths)
+    for layout in sorted(groups):
+        df = spark.read.parquet(*sorted(groups[layout]))
         frames.append(df.withColumn(
             "source_file", F.regexp_extract(F.col("_metadata.file_path"), _LAKE_RELATIVE, 1)))
     return frames
