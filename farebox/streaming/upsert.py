@@ -26,6 +26,8 @@ from farebox.operators import demand
 from farebox.sources.layouts import HIGH_VOLUME, trip_days
 
 KEYS = ("source_year",)
+# Folder Spark writes for a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def file_contributions(trips: DataFrame) -> DataFrame:
@@ -72,13 +74,17 @@ def committed_batches(spark: SparkSession, state_dir: str) -> set[int]:
     return {r.batch_id for r in log.select("batch_id").distinct().collect()}
 
 
-def merge_batch(spark: SparkSession, trips: DataFrame, state_dir: str, batch_id: int) -> bool:
+def merge_batch(spark: SparkSession, trips: DataFrame, state_dir: str, batch_id: int,
+                committed: set[int] | None = None) -> bool:
     """Merge one batch of whole files into the state and daily tables.
 
     Returns False, doing nothing, when ``batch_id`` is already committed.
+    A feeder that keeps the set from ``committed_batches`` may pass it as
+    ``committed``; it is updated when the batch commits.
     """
     contrib_dir, daily_dir, log_dir = _paths(state_dir)
-    if batch_id in committed_batches(spark, state_dir):
+    done = committed if committed is not None else committed_batches(spark, state_dir)
+    if batch_id in done:
         return False
     # The batch's partial aggregates are small: gather each file's rows in one task so each
     # partition gets one file, and keep them in memory for the two uses below (recomputed
@@ -91,12 +97,17 @@ def merge_batch(spark: SparkSession, trips: DataFrame, state_dir: str, batch_id:
         years = [r[0] for r in contributions.select("source_year").distinct().collect()]
     finally:
         contributions.unpersist()
-    touched = spark.read.parquet(contrib_dir).where(F.col("source_year").isin(years))
-    (summarize_contributions(touched).repartition(*KEYS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*KEYS).parquet(daily_dir))
+    if years:
+        # List and read only the touched year folders of the state table.
+        folders = [f"{contrib_dir}/source_year={_NULL_FOLDER if y is None else y}"
+                   for y in sorted(years, key=lambda y: (y is None, y or 0))]
+        touched = spark.read.option("basePath", contrib_dir).parquet(*folders)
+        (summarize_contributions(touched).repartition(*KEYS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*KEYS).parquet(daily_dir))
     (spark.range(1).select(F.lit(batch_id).alias("batch_id"))
      .write.mode("append").parquet(log_dir))
+    done.add(batch_id)
     return True
 
 
