@@ -12,6 +12,7 @@ from farebox.operators import profiling
 from farebox.plans.workspace import job_dir
 from farebox.sources.lake import select_folder, with_source_year
 from farebox.sources.layouts import HIGH_VOLUME, LAYOUTS, YELLOW, YELLOW_LEGACY
+from farebox.sources.summary_csv import write_csv_per_folder
 from farebox.sources.tables import read_table
 
 # Year folders of the two yellow layouts: 2009-2010 legacy text times, 2011-2024 current.
@@ -129,9 +130,7 @@ def yellow_null_profile_by_year(spark: SparkSession, root: str,
     """Yellow null profile per year folder, written as one CSV per year and read back."""
     out = out_dir or job_dir(spark, "yellow_null_profile_by_year")
     frame = yellow_null_profile_frame(spark, root)
-    (frame.repartition("source_year").sortWithinPartitions("column_name")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", "true").partitionBy("source_year").csv(out))
+    write_csv_per_folder(frame, out, ["source_year"], ["column_name"])
     schema = "column_name string, null_count bigint, row_count bigint, source_year int"
     back = spark.read.schema(schema).option("header", "true").csv(out)
     return back.select("source_year", "column_name", "null_count", "row_count")
@@ -146,9 +145,7 @@ def write_null_profile(spark: SparkSession, root: str, out_dir: str | None = Non
     df = with_source_year(read_table(spark, root, YELLOW.table))
     wide = profiling.null_counts_by(df, ["source_year"], exclude=["source_file"])
     columns = [c for c in wide.columns if c != "source_year"]
-    (wide.repartition("source_year").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", "true")
-     .partitionBy("source_year").csv(out))
+    write_csv_per_folder(wide, out, ["source_year"])
     schema = ", ".join([f"`{c}` bigint" for c in columns] + ["source_year int"])
     back = spark.read.schema(schema).option("header", "true").csv(out)
     return back.select("source_year", *[F.col(f"`{c}`") for c in columns])

@@ -19,7 +19,12 @@ from farebox.sources.layouts import (
     TripLayout,
     trip_days,
 )
-from farebox.sources.summary_csv import read_summary_csv, summary_schema, write_summary_csv
+from farebox.sources.summary_csv import (
+    read_summary_csv,
+    summary_schema,
+    write_csv_per_folder,
+    write_summary_csv,
+)
 from farebox.sources.tables import read_table, read_trip_days, table_path
 
 __all__ = [
@@ -43,5 +48,6 @@ __all__ = [
     "table_path",
     "trip_days",
     "with_source_year",
+    "write_csv_per_folder",
     "write_summary_csv",
 ]

@@ -37,19 +37,16 @@ SUMMARY_FIELDS = [
 _KEY_TYPES = {"source_year": IntegerType(), "service": StringType()}
 
 
-def write_summary_csv(df: DataFrame, path: str,
-                      partition_by: Sequence[str] = ("source_year",),
-                      order_by: Sequence[str] = ("pickup",)) -> None:
-    """Write one ordered CSV file per folder of ``partition_by``.
+def write_csv_per_folder(df: DataFrame, path: str, partition_by: Sequence[str],
+                         order_by: Sequence[str] = ()) -> None:
+    """Write one CSV file with a header per folder of ``partition_by``, rows ordered.
 
-    Columns are written in the summary file order whatever the input's order.
-    Every folder's rows go to one task (the summary has at most a few hundred
-    rows per folder), are sorted there, and land in a single file.
+    Each folder's rows go to one task, so use this for results with a bounded
+    number of rows per folder (summaries and profiles, not trips). Rewriting
+    replaces only the folders present in ``df``.
     """
     keys = list(partition_by)
-    columns = [*keys, *[f.name for f in SUMMARY_FIELDS]]
-    (df.select(*columns)
-       .repartition(*keys)
+    (df.repartition(*keys)
        .sortWithinPartitions(*keys, *order_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -58,6 +55,18 @@ def write_summary_csv(df: DataFrame, path: str,
        .csv(path))
 
 
+def write_summary_csv(df: DataFrame, path: str,
+                      partition_by: Sequence[str] = ("source_year",),
+                      order_by: Sequence[str] = ("pickup",)) -> None:
+    """Write one day-ordered summary CSV per folder of ``partition_by``.
+
+    Columns are written in the summary file order whatever the input's order;
+    a daily summary has at most a few hundred rows per folder.
+    """
+    columns = [*partition_by, *[f.name for f in SUMMARY_FIELDS]]
+    write_csv_per_folder(df.select(*columns), path, partition_by, order_by)
+
+
 def summary_schema(partition_by: Sequence[str] = ("source_year",)) -> StructType:
     keys = [StructField(k, _KEY_TYPES.get(k, StringType())) for k in partition_by]
     return StructType(SUMMARY_FIELDS + keys)
