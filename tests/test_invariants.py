@@ -83,3 +83,27 @@ def test_per_year_summary_written_once_per_year(spark, root, tmp_path):
     for folder in os.listdir(out):
         if folder.startswith("source_year="):
             assert len([f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".csv")]) == 1
+
+
+def test_service_year_csvs_one_file_per_folder(spark, root, tmp_path):
+    out = os.path.join(str(tmp_path), "by_service_year")
+    result = demand.daily_summary_by_service_year(spark, root, out_dir=out)
+    folders = {(r.service, r.source_year) for r in result.select("service", "source_year").distinct().collect()}
+    for service, year in folders:
+        folder = os.path.join(out, f"service={service}", f"source_year={year}")
+        files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+        assert len(files) == 1
+        with open(os.path.join(folder, files[0])) as fh:
+            assert fh.readline().strip() == ("week,week_number,pickup,trip_count,request_count,"
+                                             "drop_count,average_miles")
+
+
+def test_wide_null_profile_csv_header(spark, root, tmp_path):
+    out = os.path.join(str(tmp_path), "nulls")
+    back = profiles.write_null_profile(spark, root, out_dir=out)
+    stored = [c for c in read_table(spark, root, "yellow_trips").columns if c != "source_file"]
+    assert back.columns == ["source_year", *stored]
+    folder = sorted(f for f in os.listdir(out) if f.startswith("source_year="))[0]
+    csv = [f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".csv")][0]
+    with open(os.path.join(out, folder, csv)) as fh:
+        assert fh.readline().strip().split(",") == stored
