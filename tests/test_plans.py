@@ -51,3 +51,5 @@ def test_row_total_reads_no_columns(spark):
 def test_python_runs_only_in_page_scans(spark, name):
     text = plan(JOBS[name](spark, data_dir("sf0.001")))
     assert bool(PYTHON_NODES.search(text)) == (name in PAGE_JOBS)
+    # No job pairs rows without a join key.
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
