@@ -8,7 +8,7 @@ never gathers its trips in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import day_of
@@ -24,7 +24,7 @@ def zone_daily_pickups(trips: DataFrame, zone: str = "PULocationID",
                  F.avg(miles).alias("average_miles")))
 
 
-def base_code(base: str) -> F.Column:
+def base_code(base: str) -> Column:
     """A base code as the licensing body writes it: trimmed and upper-cased."""
     return F.upper(F.trim(F.col(base)))
 
