@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 
+import pytest
+
 from farebox.functions.html_links import scan_page
 from farebox.operators import links
 from farebox.sources.tables import read_table
@@ -110,8 +112,9 @@ def regex_links(page: str) -> list[tuple[str | None, str]]:
     return out
 
 
-def test_extract_links_agrees_with_a_regex_scan(spark):
-    table = read_table(spark, data_dir("sf0.01"), "listing_pages")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_extract_links_agrees_with_a_regex_scan(spark, scale):
+    table = read_table(spark, data_dir(scale), "listing_pages")
     expected = []
     for r in table.select("page_id", "html").collect():
         if r.html is not None:
