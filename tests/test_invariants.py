@@ -107,3 +107,11 @@ def test_wide_null_profile_csv_header(spark, root, tmp_path):
     csv = [f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".csv")][0]
     with open(os.path.join(out, folder, csv)) as fh:
         assert fh.readline().strip().split(",") == stored
+
+
+def test_preview_rows_are_input_rows(spark, root):
+    hv = read_table(spark, root, "hv_trips")
+    for n in (0, 3, 10):
+        preview = profiles.preview_rows(spark, root, n)
+        assert preview.columns == hv.columns and preview.count() == min(n, hv.count())
+        assert preview.exceptAll(hv).count() == 0
