@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import demand, rollups, segments
 from farebox.plans.workspace import job_dir
 from farebox.sources.layouts import FOR_HIRE, HIGH_VOLUME, LAYOUTS, pickup_times, trip_days
+from farebox.sources.lake import read_lake
 from farebox.sources.summary_csv import read_summary_csv, write_summary_csv
 from farebox.sources.tables import read_table, read_trip_days
 
@@ -68,6 +69,18 @@ def daily_summary_by_year(spark: SparkSession, root: str, out_dir: str | None =
     return write_daily_summary_by_year(spark, root, out).drop("summary_file")
 
 
+def daily_summary_by_year_from_lake(spark: SparkSession, lake_root: str, out_dir: str,
+                                    service: str = HIGH_VOLUME.service) -> DataFrame:
+    """The per-year summary of one service read straight from a lake directory.
+
+    Every year folder of ``{lake_root}/{service}`` is read (footers merged) and
+    summarised alone; one day-ordered CSV per year goes to ``out_dir``.
+    """
+    days = trip_days(read_lake(spark, lake_root, service), HIGH_VOLUME)
+    write_summary_csv(demand.daily_summary(days, BY_YEAR), out_dir, BY_YEAR)
+    return read_summary_csv(spark, out_dir, BY_YEAR).drop("summary_file")
+
+
 def scan_summary_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-year summary CSVs, then read every file back with its folder year."""
     out = out_dir or job_dir(spark, "scan_summary_csv")

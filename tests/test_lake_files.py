@@ -189,3 +189,16 @@ def test_columns_added_later_are_kept(spark, scratch_dir):
                f"{scratch_dir}/HighVolume/2022/fhvhv_tripdata_2022-05.parquet")
     fees = {r.source_year: r.airport_fee for r in lake.read_lake(spark, scratch_dir, "HighVolume").collect()}
     assert fees == {2021: None, 2022: 2.5}
+
+
+def test_per_year_summary_from_a_lake_directory(spark, scratch_dir):
+    from farebox.plans import demand as demand_jobs
+
+    build_lake(spark, scratch_dir)
+    out = os.path.join(scratch_dir, "reports")
+    got = demand_jobs.daily_summary_by_year_from_lake(spark, scratch_dir, out)
+    days = trip_days(lake.read_lake(spark, scratch_dir, "HighVolume"), HIGH_VOLUME)
+    want = demand.daily_summary(days, ["source_year"])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert sorted(f for f in os.listdir(out) if f.startswith("source_year=")) == [
+        "source_year=2019", "source_year=2020"]
