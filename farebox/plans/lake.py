@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import inventory
 from farebox.sources.lake import file_inventory as inventory_of
+from farebox.sources.lake import lake_file_rows, list_lake_files
 from farebox.sources.layouts import LAYOUTS
 from farebox.sources.tables import read_table, read_trip_days
 
@@ -49,3 +51,25 @@ def out_of_month_rows(spark: SparkSession, root: str) -> DataFrame:
 def pickup_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days of the listed months on which a service's year folder has no pickup."""
     return inventory.pickup_day_gaps(_lake_files(spark, root), read_trip_days(spark, root))
+
+
+def file_row_counts_from_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows of every data file of a lake directory, zero for empty files.
+
+    The listing opens no file; the row count reads no column, so files of
+    every layout are counted in one job, and an unreadable file fails it.
+    """
+    return inventory.file_row_counts(list_lake_files(spark, lake_root),
+                                     lake_file_rows(spark, lake_root))
+
+
+def service_row_counts_from_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Files and rows per service of a lake directory, whatever the files' layouts."""
+    return inventory.service_row_counts(list_lake_files(spark, lake_root),
+                                        lake_file_rows(spark, lake_root))
+
+
+def total_row_count_from_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows of all data files of a lake directory: ``total_rows``, 0 for an empty lake."""
+    rows = lake_file_rows(spark, lake_root)
+    return rows.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"))

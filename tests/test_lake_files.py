@@ -202,3 +202,18 @@ def test_per_year_summary_from_a_lake_directory(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert sorted(f for f in os.listdir(out) if f.startswith("source_year=")) == [
         "source_year=2019", "source_year=2020"]
+
+
+def test_accounting_from_a_lake_directory(spark, scratch_dir):
+    from farebox.plans import lake as lake_jobs
+
+    build_lake(spark, scratch_dir)
+    os.makedirs(f"{scratch_dir}/YellowTaxi/2009")
+    write_file(spark, [(1.5,), (2.0,)], "passenger_count double",
+               f"{scratch_dir}/YellowTaxi/2009/yellow_tripdata_2009-01.parquet")
+    files = {r.path: r.row_count for r in lake_jobs.file_row_counts_from_lake(spark, scratch_dir).collect()}
+    assert files["HighVolume/2020/fhvhv_tripdata_2020-02.parquet"] == 0 and sum(files.values()) == 5
+    services = {r.service: (r.file_count, r.row_count)
+                for r in lake_jobs.service_row_counts_from_lake(spark, scratch_dir).collect()}
+    assert services == {"HighVolume": (3, 3), "YellowTaxi": (1, 2)}
+    assert lake_jobs.total_row_count_from_lake(spark, scratch_dir).collect()[0].total_rows == 5
