@@ -141,21 +141,24 @@ def hourly_profile(times: DataFrame, keys: Sequence[str] = ("service",)) -> Data
 
     The mean runs over the days of that weekday with at least one pickup (per
     keys); an hour without pickups on such a day counts as 0, so every weekday
-    present has all 24 hours. Pickups are first counted per day and hour,
-    partially aggregated, so every later step works on at most 24 rows per day.
+    present has all 24 hours. Each pickup day becomes one row of 24 hour counts
+    (partially aggregated before the shuffle), each weekday one row of day
+    count and hour sums, which is then unpivoted: one scan, two small
+    shuffles, no join.
     """
     ts = F.col("pickup_time")
-    day = F.to_date(ts)
-    per_hour = (times.where(ts.isNotNull())
-                .groupBy(*keys, day.alias("day"), F.hour(ts).alias("hour"))
-                .agg(F.count(F.lit(1)).alias("trips"))
-                .withColumn("week", weekday_name("day"))
-                .withColumn("sort_dow", weekday_ordinal("day")))
-    weekday = [*keys, "week", "sort_dow"]
-    sums = per_hour.groupBy(*weekday, "hour").agg(F.sum("trips").alias("trips"))
-    days = per_hour.groupBy(*weekday).agg(F.count_distinct("day").alias("days"))
-    grid = days.select(*weekday, "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    return (grid.join(sums, [*weekday, "hour"], "left")
-            .select(*weekday, "hour",
-                    (F.coalesce("trips", F.lit(0)) / F.col("days")).cast("double")
-                    .alias("trip_count")))
+    hours = range(24)
+    per_day = (times.where(ts.isNotNull())
+               .select(*keys, F.to_date(ts).alias("day"), F.hour(ts).alias("hour"))
+               .groupBy(*keys, "day")
+               .agg(*[F.count_if(F.col("hour") == h).alias(f"h{h}") for h in hours]))
+    per_weekday = (per_day
+                   .groupBy(*keys, weekday_name("day").alias("week"),
+                            weekday_ordinal("day").alias("sort_dow"))
+                   .agg(F.count(F.lit(1)).alias("days"),
+                        *[F.sum(f"h{h}").alias(f"h{h}") for h in hours]))
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(h).alias("hour"),
+                 (F.col(f"h{h}") / F.col("days")).cast("double").alias("trip_count"))
+        for h in hours]))
+    return per_weekday.select(*keys, "week", "sort_dow", cells)
