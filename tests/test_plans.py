@@ -53,3 +53,15 @@ def test_python_runs_only_in_page_scans(spark, name):
     assert bool(PYTHON_NODES.search(text)) == (name in PAGE_JOBS)
     # No job pairs rows without a join key.
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+# The join form reads its table once per joined aggregate, by design.
+MULTI_SCAN = {"join_daily_metrics"}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - WRITING_JOBS - MULTI_SCAN))
+def test_each_table_is_scanned_once(spark, name):
+    text = plan(JOBS[name](spark, data_dir("sf0.001")))
+    locations = re.findall(r"^Location: InMemoryFileIndex[^\[]*\[([^\]]*)\]", text, re.M)
+    assert locations, "no scan found"
+    assert len(locations) == len(set(locations)), locations
