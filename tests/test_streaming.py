@@ -11,11 +11,14 @@ from farebox.operators import demand
 from farebox.sources.layouts import HIGH_VOLUME, trip_days
 from farebox.sources.tables import read_table
 from farebox.streaming import daily_stream, upsert
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
 def same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    """Same rows; means may differ in their last bits, since sums run in another order."""
+    assert_same_rows(a, b.columns, [tuple(r) for r in b.collect()])
+    return True
 
 
 def test_stream_resumes_and_takes_late_rows(spark, scratch_dir):
@@ -72,3 +75,13 @@ def test_upsert_replaces_redelivered_files(spark, scratch_dir):
     assert not upsert.merge_batch(spark, trips.where(F.col("source_file").isin(batches[1])), state, 1)
     assert upsert.committed_batches(spark, state) == {0, 1, 2, 3}
     assert same(upsert.read_daily_by_year(spark, state), expected_all)
+
+
+def test_stream_job_reads_a_table_kept_as_part_files(spark, scratch_dir):
+    trips = read_table(spark, data_dir("sf0.01"), HIGH_VOLUME.table)
+    root = os.path.join(scratch_dir, "tables")
+    trips.repartition(3).write.parquet(os.path.join(root, "hv_trips.parquet"))
+    got = daily_stream.daily_summary_stream(spark, root, out_dir=os.path.join(scratch_dir, "out"))
+    want = demand.daily_summary(trip_days(trips, HIGH_VOLUME))
+    # Part files are summed in another order than one file, so means agree to rounding.
+    assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
