@@ -217,3 +217,11 @@ def test_accounting_from_a_lake_directory(spark, scratch_dir):
                 for r in lake_jobs.service_row_counts_from_lake(spark, scratch_dir).collect()}
     assert services == {"HighVolume": (3, 3), "YellowTaxi": (1, 2)}
     assert lake_jobs.total_row_count_from_lake(spark, scratch_dir).collect()[0].total_rows == 5
+
+
+def test_listing_columns(spark, scratch_dir):
+    build_lake(spark, scratch_dir)
+    listing = lake.list_lake_files(spark, scratch_dir)
+    assert [(f.name, f.dataType.simpleString()) for f in listing.schema.fields] == [
+        ("path", "string"), ("length", "bigint"), ("modified_at", "timestamp_ntz")]
+    assert all(r.length > 0 for r in listing.collect())
