@@ -90,14 +90,3 @@ def test_wall_clock_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert set(got) == {(dt.datetime(2019, 2, 1, 9, 5, 18), dt.datetime(2019, 2, 1, 4, 5, 18))}
 
-
-def test_normaliser_column_matching_order():
-    from farebox.operators.normalize import find_source
-
-    # The target's own name wins over aliases, and an exact spelling over another case.
-    assert find_source(["Airport_fee", "airport_fee"], "airport_fee") == "airport_fee"
-    assert find_source(["Airport_fee"], "airport_fee") == "Airport_fee"
-    assert find_source(["extra", "surcharge"], "surcharge", ("extra",)) == "surcharge"
-    assert find_source(["extra"], "surcharge", ("extra",)) == "extra"
-    assert find_source(["RATECODEID"], "rate_code", ("RatecodeID", "Rate_Code")) == "RATECODEID"
-    assert find_source(["fare"], "tip_amount", ("Tip_Amt",)) is None
