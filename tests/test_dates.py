@@ -89,4 +89,3 @@ def test_wall_clock_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert set(got) == {(dt.datetime(2019, 2, 1, 9, 5, 18), dt.datetime(2019, 2, 1, 4, 5, 18))}
-
