@@ -17,6 +17,10 @@ Layout:
   over a folder holding the trip tables.
 - ``farebox.streaming``: the daily summary kept current over arriving files,
   as a Structured Streaming query and as a file-batch upsert.
+- ``farebox.session``: a session with the settings the jobs are written for.
+
+Run a job with ``python -m farebox JOB ROOT``; ``python -m farebox --list``
+names them.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "session"]
