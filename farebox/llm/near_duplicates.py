@@ -8,9 +8,9 @@ decides whether it can still reach the threshold, and hopeless pairs are dropped
 The survivors are confirmed on their full shingle sets.
 
 Buckets never emit all their pairs. First every member meets only the bucket's
-hubs, a number of pairs in proportion to the members; the links found there join
-almost every group of copies. Afterwards only members that are still apart from
-their bucket's hub meet the rest of the bucket, so no link is lost.
+hub, the member with most company in all buckets; the links found there join
+almost every group of copies. Where a hub's company is still in several groups
+afterwards, it is compared block by block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ WIDTH = 5            # words in a shingle
 PERCENT = 75         # least similarity of a link, in percent
 BANDS, ROWS = 40, 5  # a pair at 75 % shares no bucket with probability 2e-5
 BATCH = 40           # hashes compared before each decision
+BLOCK = 500          # nodes of a crowd compared at once
 MISS = 1e-6          # posterior chance of a link below which a pair is dropped
-HUB_SALTS = [0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85]
 
 
 def _multipliers(n: int) -> np.ndarray:
@@ -81,26 +81,51 @@ def least_matches(compared: int, percent: int, miss: float) -> int:
     return compared
 
 
-def _plausible(batches: Iterator[pd.DataFrame], percent: int, batch_size: int,
-               miss: float) -> Iterator[pd.DataFrame]:
+def _survivors(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the pairs ``(left[i], right[j])`` of signatures may still be links, compared batch by batch."""
+    alive, same = np.arange(len(i)), np.zeros(len(i), int)
+    for end in range(BATCH, left.shape[1] + 1, BATCH):
+        part = slice(end - BATCH, end)
+        same[alive] += (left[i[alive], part] == right[j[alive], part]).sum(axis=1)
+        alive = alive[same[alive] >= least_matches(end, percent, MISS)]
+    return alive
+
+
+def _signatures(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), "<u4").reshape(len(column), -1)
+
+
+def _plausible(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        if batch.empty:
-            continue
-        left, right = (np.frombuffer(b"".join(batch[c]), "<u4").reshape(len(batch), -1)
-                       for c in ("signature_a", "signature_b"))
-        alive, same = np.arange(len(batch)), np.zeros(len(batch), int)
-        for end in range(batch_size, left.shape[1] + 1, batch_size):
-            part = slice(end - batch_size, end)
-            same[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
-            alive = alive[same[alive] >= least_matches(end, percent, miss)]
-        yield batch.iloc[alive][["a", "b"]]
+        if len(batch):
+            every = np.arange(len(batch))
+            alive = _survivors(_signatures(batch["signature_a"]), _signatures(batch["signature_b"]), every, every, percent)
+            yield batch.iloc[alive][["a", "b"]]
+
+
+def _block_links(key: tuple, rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The links between two blocks of one crowd, or within a block, that join different groups."""
+    _, low, high = key
+    left, right = (rows[rows["block"] == k].reset_index(drop=True) for k in (low, high))
+    found = []
+    if len(left) and len(right):
+        n, m = left["n"].to_numpy()[:, None], right["n"].to_numpy()[None, :]
+        open_ = ((left["root"].to_numpy()[:, None] != right["root"].to_numpy()[None, :])
+                 & (np.minimum(n, m) * 100 >= np.maximum(n, m) * percent))
+        i, j = np.nonzero(np.triu(open_) if low == high else open_)
+        for k in _survivors(_signatures(left["signature"]), _signatures(right["signature"]), i, j, percent):
+            a, b = left["shingles"][i[k]], right["shingles"][j[k]]
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            if shared * 100 >= (len(a) + len(b) - shared) * percent:
+                found.append((left["node"][i[k]], right["node"][j[k]]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _band_keys(bands: int, rows: int) -> Column:
     size = 4 * rows
-    return F.posexplode(F.transform(
+    return F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda i: F.xxhash64(i, F.substring("signature", i * size + 1, F.lit(size))))).alias("band", "bucket")
+        lambda i: F.xxhash64(i, F.substring("signature", i * size + 1, F.lit(size))))).alias("bucket")
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -112,13 +137,32 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) ->
     likely = (pairs.join(side("a"), "a").join(side("b"), "b")
               .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
               .select("a", "b", "signature_a", "signature_b")
-              .mapInPandas(partial(_plausible, percent=percent, batch_size=BATCH, miss=MISS), "a long, b long"))
+              .mapInPandas(partial(_plausible, percent=percent), "a long, b long"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
     return (likely.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
             .where(shared * 100 >= union * percent).select("a", "b"))
 
 
+def _links_apart(crowds: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within each hub's crowd that join what the links to hubs left apart.
+
+    ``crowds`` has a row ``(hub, node, root)`` for every node that met the hub. A
+    crowd is compared in blocks of about ``BLOCK`` nodes, each pair of blocks in its
+    own task, and only links leave the task.
+    """
+    split = (crowds.groupBy("hub").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"))
+             .where("x < y").select("hub", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    return (crowds.join(split, "hub").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .join(nodes.select("node", "n", "signature"), "node").join(sets, "node")
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select("hub", "low", "high", "block", "node", "root", "n", "signature", "shingles")
+            .groupBy("hub", "low", "high")
+            .applyInPandas(lambda key, rows: _block_links(key, rows, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The group of near-duplicates of every document.
 
@@ -139,32 +183,23 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                    .agg(F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "signature")).alias("x"))
                    .select("d1", "d2", F.col("x.doc_id").alias("node"), "x.n", "x.signature"), "nodes")
 
-    salt = F.element_at(F.array(*map(F.lit, HUB_SALTS)), F.col("band") % len(HUB_SALTS) + 1)
     keyed = nodes.select("node", _band_keys(BANDS, ROWS))
-    hubs = (keyed.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.col("node").bitwiseXOR(salt)).alias("x"),
-                                        F.first("band").alias("band"))
-            .where("size > 1").select("bucket", F.col("x").bitwiseXOR(salt).alias("hub")))
-    members = stored(keyed.join(hubs, "bucket").select("bucket", "node", "hub"), "buckets")
+    crowded = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(keyed.join(crowded, "bucket").select("bucket", "node", "size"), "buckets")
+    # The original of a group of copies shares more buckets with them than they do with each other.
+    fame = members.groupBy("node").agg(F.sum("size").alias("fame"))
+    hubs = (members.join(fame, "node").groupBy("bucket")
+            .agg(F.max(F.struct("fame", "node")).alias("x")).select("bucket", F.col("x.node").alias("hub")))
 
     crowd = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(docs.select("doc_id", "text").join(crowd, "doc_id", "left_semi")
                   .mapInPandas(partial(_sets, width=width), "node long, shingles array<long>"), "shingle-sets")
 
-    first = (members.where("node <> hub")
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    links = stored(_links(first, nodes, sets, percent), "links")
-    roots = components(links)
-
-    # What is still apart from its bucket's hub meets all others of the bucket that are apart from it.
-    root = F.coalesce("root", "node")
-    placed = members.join(roots, "node", "left").select("bucket", "node", "hub", root.alias("root"))
-    hub_roots = placed.where("node = hub").select("bucket", F.col("root").alias("hub_root")).distinct()
-    placed = placed.join(hub_roots, "bucket")
-    apart = placed.where("root <> hub_root").select("bucket", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    second = (apart.join(placed, "bucket")
-              .where("x_root <> root and node <> hub and (root = hub_root or x < node)")
-              .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
-    more = _links(second, nodes, sets, percent)
+    met = stored(members.join(hubs, "bucket").where("node <> hub").select("hub", "node").distinct(), "crowds")
+    pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    roots = components(_links(pairs, nodes, sets, percent))
+    more = _links_apart(met.join(roots, "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root")),
+                        nodes, sets, percent)
     groups = components(roots.toDF("a", "b").union(more))
 
     # Rows with one doc_id and different texts tie their nodes together.
