@@ -108,8 +108,10 @@ def joined(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the secrets in the table ``documents``, with a digest of the plain kinds."""
     found = find_secrets(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in BASE_KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: s["kind"].isin(BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
