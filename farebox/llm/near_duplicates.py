@@ -211,6 +211,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all columns, for each group of near-duplicates: that with the smallest doc_id.
+
+    Of rows that share a doc_id one stays, too. Rows without a doc_id are dropped.
+    """
+    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate groups of the table ``documents``."""
     return near_duplicates(read_table(spark, root, "documents"))

@@ -167,6 +167,15 @@ def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))
 
 
+def drop_toxic(docs: DataFrame, scorer: Scorer) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores below ``TOXIC``."""
+    @F.pandas_udf("double")
+    def rate(texts: pd.Series) -> pd.Series:
+        return texts.map(scorer.score).astype(float)
+
+    return docs.where(rate("text") < TOXIC)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the table ``documents``, learned from the table ``labels``."""
     docs = read_table(spark, root, "documents")
