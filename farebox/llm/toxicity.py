@@ -62,7 +62,8 @@ def _telling(examples: DataFrame, limit: int) -> list[str]:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, text in zip(batch["toxic"], batch["text"]):
-                yield pd.DataFrame({"stem": sorted(stems(text)), "toxic": label})
+                found = sorted(stems(text))
+                yield pd.DataFrame({"stem": pd.Series(found, dtype=object), "toxic": [label] * len(found)}, dtype=object)
 
     total = examples.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
     yes, no = total["toxic"] or 0, total["n"] - (total["toxic"] or 0)
