@@ -26,7 +26,7 @@ SIZE = 4096          # tokens in a full sequence
 WINDOWS = 32         # open windows of a partition
 LEAST_CUT = 16       # a gap of fewer tokens is padded rather than filled by a cut
 END = 2              # token after every document
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 PUNCTUATION = b".,;:!?#$%&*"
 MERGED = 64          # partitions whose open windows are merged by one task
 _ID = 4              # bytes of a token id
@@ -39,6 +39,7 @@ class _WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -46,6 +47,8 @@ class _WordIds(dict):
         stem = word.rstrip(PUNCTUATION)
         if stem != word and stem.decode().isalpha():  # the tokenizer cuts between letters and punctuation
             found = self[stem] + self[word[len(stem):]]
+        elif word.isalpha():  # bytes: ASCII letters alone, which need no normalising but lower case
+            found = np.array([t.id for t in self.model.tokenize(word.decode().lower())], "<u4").tobytes()
         else:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             found = np.array(ids, "<u4").tobytes()
