@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a calendar date written yyyy-MM-dd.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Shape of a date and time written yyyy-MM-dd HH:mm:ss, with a space or a T.
-DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Monthly data files end in _yyyy-mm.parquet.
 FILE_MONTH_PATTERN = r"_([0-9]{4})-([0-9]{2})\.parquet$"
 

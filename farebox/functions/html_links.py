@@ -3,15 +3,15 @@
 This is the small per-page helper behind ``farebox.operators.links``; it runs
 inside Spark tasks on Arrow batches of pages. It uses the standard library's
 tolerant ``html.parser``: comments and script text hold no elements, attribute
-values have their entities decoded, single and double quotes both work, and
-broken markup never raises. An end tag closes the most recent open element of
-its name (and anything opened inside it); an end tag with no open element of
-that name is ignored; void elements such as ``br`` never stay open.
+values have their entities decoded, single and double quotes both work, the
+first of repeated attributes counts, and broken markup never raises. Sections are
+nested ``div`` elements, so only these are followed: ``</div>`` closes the last
+one, no other end tag closes any, and ``<div />`` opens one as in every browser.
 
 For each anchor with an ``href`` the scan records its index among such anchors
 (``pos``), its ``title`` as written (None when absent), its ``href`` and the
 years of the answer sections that enclose it. An answer section is a ``div``
-whose class is exactly ``faq-answers`` and whose id is ``faq`` plus a year;
+whose class is exactly ``faq-answers`` and whose id is ``faq`` plus a four-digit year;
 only the first such ``div`` of each id on a page counts. Headings are ``div``
 elements whose class is exactly ``faq-questions collapsed`` and whose
 ``data-answer`` is ``faq20`` plus two digits.
@@ -23,15 +23,9 @@ import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-# Elements that never have content, so never stay open.
-VOID_ELEMENTS = frozenset({
-    "area", "base", "basefont", "bgsound", "br", "col", "command", "embed", "frame", "hr",
-    "image", "img", "input", "isindex", "keygen", "link", "menuitem", "meta", "nextid",
-    "param", "source", "spacer", "track", "wbr",
-})
 ANSWER_CLASS = "faq-answers"
 HEADING_CLASS = "faq-questions collapsed"
-_SECTION_ID = re.compile(r"faq([0-9]+)")
+_SECTION_ID = re.compile(r"faq([0-9]{4})")
 _HEADING_ANSWER = re.compile(r"faq20([0-9]{2})")
 
 
@@ -46,19 +40,20 @@ class PageScan:
 class _Scanner(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int | None]] = []
+        self.open: list[int | None] = []
         self.seen_ids: set[str] = set()
         self.scan = PageScan()
         self._headings: set[int] = set()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._start(tag, attrs, closes=tag in VOID_ELEMENTS)
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments to a browser."""
+        return self.parse_bogus_comment(i)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._start(tag, attrs, closes=True)
+        self.handle_starttag(tag, attrs)
 
-    def _start(self, tag: str, attrs: list[tuple[str, str | None]], closes: bool) -> None:
-        values = {k: ("" if v is None else v) for k, v in attrs}
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        values = {k: v or "" for k, v in reversed(attrs)}
         section = None
         if tag == "div":
             cls = values.get("class")
@@ -74,26 +69,20 @@ class _Scanner(HTMLParser):
                     self._headings.add(year)
                     self.scan.headings.append(year)
         elif tag == "a" and "href" in values:
-            years = [y for _, y in self.open if y is not None]
+            years = [y for y in self.open if y is not None]
             self.scan.anchors.append((len(self.scan.anchors), values.get("title"),
                                       values["href"], years))
-        if not closes:
-            self.open.append((tag, section))
+        if tag == "div":
+            self.open.append(section)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        if tag == "div" and self.open:
+            self.open.pop()
 
 
 def scan_page(html: str) -> PageScan:
-    """Links and headings of one page; a page that cannot be parsed to the end keeps
-    what was found before the failure."""
+    """Links and headings of one page."""
     scanner = _Scanner()
-    try:
-        scanner.feed(html)
-        scanner.close()
-    except Exception:
-        pass
+    scanner.feed(html)
+    scanner.close()
     return scanner.scan

@@ -115,7 +115,8 @@ def convert(c: Column, source: DataType, target: StructField) -> Column:
     if isinstance(t, LongType) and isinstance(source, StringType) and target.name == "payment_type":
         return payment_code(c)
     if isinstance(t, StringType) and isinstance(source, NumericType):
-        return c.cast("string")
+        whole = c.try_cast("bigint")  # a code reads the same whether stored as 1 or 1.0
+        return F.when(whole == c, whole.cast("string")).otherwise(c.cast("string"))
     return c.try_cast(t)
 
 

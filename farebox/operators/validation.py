@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.functions.dates import text_timestamp
 from farebox.functions.nulls import quoted
@@ -43,13 +44,13 @@ def write_split(classified: DataFrame, out_dir: str) -> None:
      .partitionBy("outcome").parquet(out_dir))
 
 
-def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Clean rows with their typed time."""
-    return (spark.read.parquet(out_dir).where(F.col("outcome") == CLEAN)
+def read_clean(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """Clean rows with their typed time; ``schema`` is that of the classified rows."""
+    return (spark.read.schema(schema).parquet(out_dir).where(F.col("outcome") == CLEAN)
             .drop("outcome", "reason"))
 
 
-def read_quarantined(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+def read_quarantined(spark: SparkSession, out_dir: str, columns: list[str], schema: StructType) -> DataFrame:
     """Quarantined rows, every stored column unchanged, with their reason."""
-    df = spark.read.parquet(out_dir).where(F.col("outcome") == QUARANTINED)
+    df = spark.read.schema(schema).parquet(out_dir).where(F.col("outcome") == QUARANTINED)
     return df.select(*[quoted(c) for c in columns], "reason")

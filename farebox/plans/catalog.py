@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import demand, lake, links, profiles, yellow
+from farebox.plans import demand, fares, lake, links, profiles, yellow
 from farebox.streaming import daily_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "zone_daily_pickups": demand.zone_daily_pickups,
     "base_daily_trips": demand.base_daily_trips,
     "hourly_demand_profile": demand.hourly_demand_profile,
+    "fare_daily_summary": fares.fare_daily_summary,
 }
 
 # Jobs whose rows come back in a stated order.

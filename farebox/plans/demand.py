@@ -8,15 +8,21 @@ rows HighVolume, YellowTaxi (both yellow layouts) or For-HireVehicle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.functions.paths import source_year_of
 from farebox.operators import demand, rollups, segments
 from farebox.plans.workspace import job_dir
-from farebox.sources.layouts import FOR_HIRE, HIGH_VOLUME, LAYOUTS, pickup_times, trip_days
-from farebox.sources.lake import read_lake
+from farebox.sources.lake import list_lake_files, read_lake
+from farebox.sources.layouts import (FOR_HIRE, GREEN, HIGH_VOLUME, LAYOUTS, YELLOW, YELLOW_LEGACY, pickup_times,
+                                     trip_days)
 from farebox.sources.summary_csv import read_summary_csv, write_summary_csv
 from farebox.sources.tables import read_table, read_trip_days
 
+# The last year folder of yellow taxis in the old layout.
+LAST_LEGACY_YEAR = 2010
 BY_YEAR = ("source_year",)
 BY_SERVICE = ("service",)
 BY_SERVICE_YEAR = ("service", "source_year")
@@ -49,7 +55,8 @@ def daily_miles_and_count(spark: SparkSession, root: str) -> DataFrame:
 
 def join_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Daily high-volume pickups joined with that day's requests, drop-offs and mean miles."""
-    return demand.join_daily_metrics(high_volume_days(spark, root))
+    return demand.daily_summary(high_volume_days(spark, root)).select(
+        "pickup", "trip_count", "request_count", "drop_count", "average_miles")
 
 
 def daily_summary_by_year_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +76,21 @@ def daily_summary_by_year(spark: SparkSession, root: str, out_dir: str | None =
     return write_daily_summary_by_year(spark, root, out).drop("summary_file")
 
 
+def lake_days(spark: SparkSession, lake_root: str, service: str) -> DataFrame:
+    """Trips of any service in a lake directory, in the day-key shape.
+
+    Yellow taxi folders are read one by one, as those up to 2010 have another layout.
+    """
+    if service != YELLOW.service:
+        layout = {x.service: x for x in (HIGH_VOLUME, FOR_HIRE, GREEN)}[service]
+        return trip_days(read_lake(spark, lake_root, service), layout)
+    found = list_lake_files(spark, f"{lake_root.rstrip('/')}/{service}/")
+    years = [r[0] for r in found.select(source_year_of("path").alias("y")).where("y is not null").distinct().collect()]
+    return reduce(DataFrame.unionByName, [
+        trip_days(read_lake(spark, lake_root, service, y), YELLOW_LEGACY if y <= LAST_LEGACY_YEAR else YELLOW)
+        for y in sorted(years)])
+
+
 def daily_summary_by_year_from_lake(spark: SparkSession, lake_root: str, out_dir: str,
                                     service: str = HIGH_VOLUME.service) -> DataFrame:
     """The per-year summary of one service read straight from a lake directory.
@@ -76,7 +98,7 @@ def daily_summary_by_year_from_lake(spark: SparkSession, lake_root: str, out_dir
     Every year folder of ``{lake_root}/{service}`` is read (footers merged) and
     summarised alone; one day-ordered CSV per year goes to ``out_dir``.
     """
-    days = trip_days(read_lake(spark, lake_root, service), HIGH_VOLUME)
+    days = lake_days(spark, lake_root, service)
     write_summary_csv(demand.daily_summary(days, BY_YEAR), out_dir, BY_YEAR)
     return read_summary_csv(spark, out_dir, BY_YEAR).drop("summary_file")
 

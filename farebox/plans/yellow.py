@@ -31,8 +31,9 @@ def write_normalized(df: DataFrame, out_dir: str) -> None:
 def yellow_normalize(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Normalise both yellow layouts, write the table by folder year, and return it as written."""
     out = out_dir or job_dir(spark, "yellow_normalize")
-    write_normalized(normalized_yellow(spark, root), out)
-    return spark.read.parquet(out)
+    table = normalized_yellow(spark, root)
+    write_normalized(table, out)
+    return spark.read.schema(table.schema).parquet(out)
 
 
 def normalized_null_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +49,6 @@ def legacy_date_quarantine(spark: SparkSession, root: str, out_dir: str | None =
     """
     out = out_dir or job_dir(spark, "legacy_date_quarantine")
     df = read_table(spark, root, YELLOW_LEGACY.table)
-    validation.write_split(
-        validation.classify_text_times(df, "Trip_Pickup_DateTime", "pickup_datetime"), out)
-    return validation.read_quarantined(spark, out, df.columns)
+    split = validation.classify_text_times(df, "Trip_Pickup_DateTime", "pickup_datetime")
+    validation.write_split(split, out)
+    return validation.read_quarantined(spark, out, df.columns, split.schema)

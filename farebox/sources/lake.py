@@ -37,7 +37,8 @@ def folder_predicate(year: int, service: str | None = None) -> Column:
     if service is not None:
         prefix = f"{service}/{int(year)}"
         return sf.startswith(prefix + "/") | (sf == prefix)
-    return F.get(F.split(sf, "/"), 1) == F.lit(str(int(year)))
+    # The plain search reaches the Parquet reader; the exact test then settles the folder.
+    return sf.contains(f"/{int(year)}") & (F.get(F.split(sf, "/"), 1) == F.lit(str(int(year))))
 
 
 def select_folder(df: DataFrame, year: int, service: str | None = None) -> DataFrame:

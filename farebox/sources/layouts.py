@@ -15,8 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from farebox.functions.dates import day_of, text_day, text_timestamp
+from farebox.functions.dates import day_of, text_day, text_timestamp, wall_clock
+from farebox.functions.nulls import quoted
 from farebox.functions.paths import source_year_of
 
 
@@ -41,20 +43,30 @@ class TripLayout:
         return text_timestamp(name) if self.text_times else F.col(name)
 
 
-# The four stored layouts: table name, service folder, pickup, drop-off, request and miles columns.
+# The stored layouts: table name, service folder, pickup, drop-off, request and miles columns.
 HIGH_VOLUME = TripLayout("hv_trips", "HighVolume", "pickup_datetime", "dropoff_datetime",
                          request="request_datetime", miles="trip_miles")
 YELLOW = TripLayout("yellow_trips", "YellowTaxi", "tpep_pickup_datetime", "tpep_dropoff_datetime",
                     miles="trip_distance")
 YELLOW_LEGACY = TripLayout("yellow_legacy_trips", "YellowTaxi", "Trip_Pickup_DateTime",
                            "Trip_Dropoff_DateTime", miles="Trip_Distance", text_times=True)
+GREEN = TripLayout("green_trips", "GreenTaxi", "lpep_pickup_datetime", "lpep_dropoff_datetime",
+                   miles="trip_distance")
 FOR_HIRE = TripLayout("fhv_trips", "For-HireVehicle", "Pickup_datetime", "DropOff_datetime")
 
+# The services of the daily reports.
 LAYOUTS: tuple[TripLayout, ...] = (HIGH_VOLUME, YELLOW, YELLOW_LEGACY, FOR_HIRE)
 
 
+def _wall_clock_times(df: DataFrame) -> DataFrame:
+    """Instants as UTC wall-clock times, so no day depends on the session's time zone."""
+    instants = [f.name for f in df.schema if isinstance(f.dataType, TimestampType)]
+    return df.withColumns({c: wall_clock(quoted(c)) for c in instants}) if instants else df
+
+
 def trip_days(df: DataFrame, layout: TripLayout) -> DataFrame:
     """Project trips of one layout onto the common day-key shape."""
+    df = _wall_clock_times(df)
     miles = F.col(layout.miles).cast("double") if layout.miles else F.lit(None).cast("double")
     return df.select(
         F.lit(layout.service).alias("service"),
@@ -72,5 +84,6 @@ def pickup_times(df: DataFrame, layout: TripLayout) -> DataFrame:
 
     Text times count only when they are a real date and time.
     """
+    df = _wall_clock_times(df)
     return df.select(F.lit(layout.service).alias("service"), F.col("source_file"),
                      layout.time(layout.pickup).alias("pickup_time"))

@@ -11,8 +11,8 @@ partitions are overwritten.
 
 Partial aggregates are tiny next to the trips (one row per file, event and
 day), so refreshing a year reads little. A batch is logged as committed only
-after both writes; rerunning a batch is harmless, and ``committed_batches``
-tells a restarted feeder where to resume.
+after both writes; rerunning a batch is harmless, and ``is_committed``
+tells a restarted feeder what to skip.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from farebox.operators import demand
 from farebox.sources.layouts import HIGH_VOLUME, trip_days
 
 KEYS = ("source_year",)
+DAILY = ("week string, week_number int, pickup date, trip_count long, request_count long, drop_count long, "
+         "average_miles double, source_year int")
 # Folder Spark writes for a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -65,31 +67,32 @@ def _paths(state_dir: str) -> tuple[str, str, str]:
     return f"{base}/contributions", f"{base}/daily", f"{base}/batches"
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> set[int]:
-    """Ids of the batches whose merge has completed."""
+def is_committed(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
+    """Whether the batch's merge has completed."""
     try:
         log = spark.read.parquet(_paths(state_dir)[2])
     except AnalysisException:
-        return set()
-    return {r.batch_id for r in log.select("batch_id").distinct().collect()}
+        return False
+    return not log.where(F.col("batch_id") == batch_id).isEmpty()
 
 
-def merge_batch(spark: SparkSession, trips: DataFrame, state_dir: str, batch_id: int,
-                committed: set[int] | None = None) -> bool:
+def merge_batch(spark: SparkSession, trips: DataFrame, state_dir: str, batch_id: int) -> bool:
     """Merge one batch of whole files into the state and daily tables.
 
     Returns False, doing nothing, when ``batch_id`` is already committed.
-    A feeder that keeps the set from ``committed_batches`` may pass it as
-    ``committed``; it is updated when the batch commits.
     """
+    return merge_contributions(spark, file_contributions(trips), state_dir, batch_id)
+
+
+def merge_contributions(spark: SparkSession, contributions: DataFrame, state_dir: str, batch_id: int) -> bool:
+    """As ``merge_batch``, from the per-file partial aggregates of ``file_contributions``."""
     contrib_dir, daily_dir, log_dir = _paths(state_dir)
-    done = committed if committed is not None else committed_batches(spark, state_dir)
-    if batch_id in done:
+    if is_committed(spark, state_dir, batch_id):
         return False
     # The batch's partial aggregates are small: gather each file's rows in one task so each
     # partition gets one file, and keep them in memory for the two uses below (recomputed
     # from the batch if an executor holding them is lost).
-    contributions = file_contributions(trips).repartition("source_year", "source_file").cache()
+    contributions = contributions.repartition("source_year", "source_file").cache()
     try:
         (contributions.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
@@ -107,11 +110,13 @@ def merge_batch(spark: SparkSession, trips: DataFrame, state_dir: str, batch_id:
          .partitionBy(*KEYS).parquet(daily_dir))
     (spark.range(1).select(F.lit(batch_id).alias("batch_id"))
      .write.mode("append").parquet(log_dir))
-    done.add(batch_id)
     return True
 
 
 def read_daily_by_year(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The persistent per-year daily summary."""
-    daily = spark.read.parquet(_paths(state_dir)[1])
+    """The persistent per-year daily summary; empty before the first file has arrived."""
+    try:
+        daily = spark.read.schema(DAILY).parquet(_paths(state_dir)[1])
+    except AnalysisException:
+        daily = spark.createDataFrame([], DAILY)
     return daily.select(*KEYS, *demand.SUMMARY_COLUMNS)

@@ -73,7 +73,7 @@ def test_upsert_replaces_redelivered_files(spark, scratch_dir):
     # The same files again under a new id replace their contribution; an old id is skipped.
     assert upsert.merge_batch(spark, trips.where(F.col("source_file").isin(batches[0])), state, 3)
     assert not upsert.merge_batch(spark, trips.where(F.col("source_file").isin(batches[1])), state, 1)
-    assert upsert.committed_batches(spark, state) == {0, 1, 2, 3}
+    assert [upsert.is_committed(spark, state, i) for i in range(5)] == [True] * 4 + [False]
     assert same(upsert.read_daily_by_year(spark, state), expected_all)
 
 
