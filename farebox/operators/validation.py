@@ -44,9 +44,10 @@ def write_split(classified: DataFrame, out_dir: str) -> None:
      .partitionBy("outcome").parquet(out_dir))
 
 
-def read_clean(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """Clean rows with their typed time; ``schema`` is that of the classified rows."""
-    return (spark.read.schema(schema).parquet(out_dir).where(F.col("outcome") == CLEAN)
+def read_clean(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+    """Clean rows with their typed time; without any rows stored, ``schema`` must name the columns."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return (reader.parquet(out_dir).where(F.col("outcome") == CLEAN)
             .drop("outcome", "reason"))
 
 
