@@ -9,6 +9,7 @@ What is still open at the end of the partitions is merged in a second step.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -26,32 +27,45 @@ SIZE = 4096          # tokens in a full sequence
 WINDOWS = 32         # open windows of a partition
 LEAST_CUT = 16       # a gap of fewer tokens is padded rather than filled by a cut
 END = 2              # token after every document
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 PUNCTUATION = b".,;:!?#$%&*"
 MERGED = 64          # partitions whose open windows are merged by one task
 _ID = 4              # bytes of a token id
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+# Byte-level vocabularies write bytes as letters: printable ones as themselves, the others as 256, 257 and so on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
 class _WordIds(dict):
     """Token ids by word, as little-endian 32-bit numbers; the tokenizer never merges across white space."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+
+    def _letters(self, word: bytes) -> str:
+        """The normalised word if that is letters alone, else nothing."""
+        text = word.decode()
+        text = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
+        return text if text.isalpha() else ""
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
         stem = word.rstrip(PUNCTUATION)
-        if stem != word and stem.decode().isalpha():  # the tokenizer cuts between letters and punctuation
+        letters = self._letters(stem)
+        if letters and stem != word:  # the tokenizer cuts between letters and punctuation
             found = self[stem] + self[word[len(stem):]]
-        elif word.isalpha():  # bytes: ASCII letters alone, which need no normalising but lower case
-            found = np.array([t.id for t in self.model.tokenize(word.decode().lower())], "<u4").tobytes()
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            found = np.array(ids, "<u4").tobytes()
+            if letters:  # letters alone go to the model in one piece
+                ids = [t.id for t in self.model.tokenize(letters.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            else:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
         self[word] = found
         return found
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from farebox.llm.packing import END, pack, tokenizer_path
+from farebox.llm.packing import END, pack, tokenizer, tokenizer_path
 
 
 def _expected(texts: dict) -> dict:
@@ -50,3 +51,10 @@ def test_empty_table_and_repeated_rows(spark):
     rows = pack(spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string"),
                 tokenizer_path()).collect()
     assert sum(r.length for r in rows) == 9
+
+
+def test_word_by_word_ids_match_the_tokenizer():
+    rng, whole, encode = random.Random(1), Tokenizer.from_file(tokenizer_path()), tokenizer(tokenizer_path())
+    for _ in range(5000):
+        text = "".join(rng.choices("aéÉßÑžıİΣσ ǅ漢字한글ﬁ́­ªÅ.,!'7", k=9))
+        assert encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids + [END], "<u4").tobytes(), text
