@@ -59,7 +59,10 @@ class _WordIds(dict):
         stem = word.rstrip(PUNCTUATION)
         letters = self._letters(stem)
         if letters and stem != word:  # the tokenizer cuts between letters and punctuation
+            rare = stem not in self
             found = self[stem] + self[word[len(stem):]]
+            if rare:
+                return found
         else:
             if letters:  # letters alone go to the model in one piece
                 ids = [t.id for t in self.model.tokenize(letters.encode().decode("latin-1").translate(_BYTE_LETTERS))]
@@ -76,10 +79,10 @@ def _word_ids(path: str) -> _WordIds:
     return _WordIds(path)
 
 
-def tokenizer(path: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its token ids and the closing one, four bytes each."""
+def tokenizer(path: str) -> Callable[[bytes | None], bytes]:
+    """A function from a text in UTF-8 to its token ids and the closing one, four bytes each."""
     ids, end = _word_ids(path), np.array([END], "<u4").tobytes()
-    return lambda text: b"".join(map(ids.__getitem__, (text or "").encode().split())) + end
+    return lambda text: b"".join(map(ids.__getitem__, (text or b"").split())) + end
 
 
 class _Window:
@@ -181,7 +184,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SIZE, windows: int =
         yield _frame([row for window in open_ for row in _rows(window, -1 - partition)], keep_ids)
 
     schema = f"{PIECE}, ids binary"
-    placed = stored(docs.select("doc_id", "text").mapInPandas(place, schema), "packed")
+    placed = stored(docs.select("doc_id", F.col("text").cast("binary")).mapInPandas(place, schema), "packed")
     share = F.floor(-F.col("sequence_id") / MERGED).alias("share")
     merged = (placed.where("sequence_id < 0").groupBy(share)
               .applyInPandas(lambda key, rows: _merge(key, rows, size), schema))

@@ -57,4 +57,4 @@ def test_word_by_word_ids_match_the_tokenizer():
     rng, whole, encode = random.Random(1), Tokenizer.from_file(tokenizer_path()), tokenizer(tokenizer_path())
     for _ in range(5000):
         text = "".join(rng.choices("aéÉßÑžıİΣσ ǅ漢字한글ﬁ́­ªÅ.,!'7", k=9))
-        assert encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids + [END], "<u4").tobytes(), text
+        assert encode(text.encode()) == np.array(whole.encode(text, add_special_tokens=False).ids + [END], "<u4").tobytes(), text
