@@ -1,40 +1 @@
 """Column expressions used across the operators."""
-
-from farebox.functions.dates import (
-    date_parts,
-    day_of,
-    month_of_file,
-    text_day,
-    text_timestamp,
-    wall_clock,
-    weekday_name,
-    weekday_number,
-    weekday_ordinal,
-)
-from farebox.functions.nulls import null_indicator, quoted
-from farebox.functions.paths import (
-    file_name,
-    service_folder_name,
-    service_of,
-    source_year_of,
-    url_file_name,
-)
-
-__all__ = [
-    "date_parts",
-    "day_of",
-    "file_name",
-    "month_of_file",
-    "null_indicator",
-    "quoted",
-    "service_folder_name",
-    "service_of",
-    "source_year_of",
-    "text_day",
-    "text_timestamp",
-    "url_file_name",
-    "wall_clock",
-    "weekday_name",
-    "weekday_number",
-    "weekday_ordinal",
-]

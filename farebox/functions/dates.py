@@ -28,6 +28,16 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
+def month_of(ts: Column | str) -> Column:
+    """First day of a timestamp's wall-clock month."""
+    return F.trunc(day_of(ts), "month")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one wall-clock time to another, fractions kept."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)").cast("double")
+
+
 def wall_clock(instant: Column | str, zone: str = "UTC") -> Column:
     """Wall-clock time (``timestamp_ntz``) of an instant in an explicit time zone.
 

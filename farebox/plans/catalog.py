@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import demand, fares, lake, links, profiles, yellow
+from farebox.plans import demand, fares, fleet, lake, links, profiles, unified, yellow, zones
 from farebox.streaming import daily_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -63,6 +63,12 @@ JOBS: dict[str, Job] = {
     "base_daily_trips": demand.base_daily_trips,
     "hourly_demand_profile": demand.hourly_demand_profile,
     "fare_daily_summary": fares.fare_daily_summary,
+    "unified_trips": unified.unified_trips,
+    "company_monthly_report": fleet.company_monthly_report,
+    "peak_active_trips": fleet.peak_active_trips,
+    "zone_market_share": zones.zone_market_share,
+    "zone_travel_times": zones.zone_travel_times,
+    "zone_demand_forecast": zones.zone_demand_forecast,
 }
 
 # Jobs whose rows come back in a stated order.

@@ -8,21 +8,15 @@ rows HighVolume, YellowTaxi (both yellow layouts) or For-HireVehicle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.functions.paths import source_year_of
 from farebox.operators import demand, rollups, segments
 from farebox.plans.workspace import job_dir
-from farebox.sources.lake import list_lake_files, read_lake
-from farebox.sources.layouts import (FOR_HIRE, GREEN, HIGH_VOLUME, LAYOUTS, YELLOW, YELLOW_LEGACY, pickup_times,
-                                     trip_days)
+from farebox.sources.lake import read_lake
+from farebox.sources.layouts import EVENT_SCHEMA, FOR_HIRE, HIGH_VOLUME, LAYOUTS, event_days, pickup_times, trip_days
 from farebox.sources.summary_csv import read_summary_csv, write_summary_csv
 from farebox.sources.tables import read_table, read_trip_days
 
-# The last year folder of yellow taxis in the old layout.
-LAST_LEGACY_YEAR = 2010
 BY_YEAR = ("source_year",)
 BY_SERVICE = ("service",)
 BY_SERVICE_YEAR = ("service", "source_year")
@@ -76,19 +70,18 @@ def daily_summary_by_year(spark: SparkSession, root: str, out_dir: str | None =
     return write_daily_summary_by_year(spark, root, out).drop("summary_file")
 
 
-def lake_days(spark: SparkSession, lake_root: str, service: str) -> DataFrame:
-    """Trips of any service in a lake directory, in the day-key shape.
+def lake_days(spark: SparkSession, lake_root: str, service: str = "*") -> DataFrame:
+    """Trips of one service of a lake directory, or of all, in the day-key shape.
 
-    Yellow taxi folders are read one by one, as those up to 2010 have another layout.
+    The files are read with the event columns of every layout; those that a file
+    lacks are null in its rows, so folders may mix layouts.
     """
-    if service != YELLOW.service:
-        layout = {x.service: x for x in (HIGH_VOLUME, FOR_HIRE, GREEN)}[service]
-        return trip_days(read_lake(spark, lake_root, service), layout)
-    found = list_lake_files(spark, f"{lake_root.rstrip('/')}/{service}/")
-    years = [r[0] for r in found.select(source_year_of("path").alias("y")).where("y is not null").distinct().collect()]
-    return reduce(DataFrame.unionByName, [
-        trip_days(read_lake(spark, lake_root, service, y), YELLOW_LEGACY if y <= LAST_LEGACY_YEAR else YELLOW)
-        for y in sorted(years)])
+    return event_days(read_lake(spark, lake_root, service, schema=EVENT_SCHEMA))
+
+
+def lake_daily_summary(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The daily summary of every service and year folder of a lake directory, each on its own."""
+    return demand.daily_summary(lake_days(spark, lake_root), BY_SERVICE_YEAR)
 
 
 def daily_summary_by_year_from_lake(spark: SparkSession, lake_root: str, out_dir: str,

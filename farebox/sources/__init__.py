@@ -1,53 +1 @@
 """Readers and writers: trip tables, lake folders, summary CSV files."""
-
-from farebox.sources.lake import (
-    file_inventory,
-    folder_predicate,
-    lake_file_rows,
-    list_lake_files,
-    read_lake,
-    read_year_folder,
-    select_folder,
-    with_source_year,
-)
-from farebox.sources.layouts import (
-    FOR_HIRE,
-    HIGH_VOLUME,
-    LAYOUTS,
-    YELLOW,
-    YELLOW_LEGACY,
-    TripLayout,
-    trip_days,
-)
-from farebox.sources.summary_csv import (
-    read_summary_csv,
-    summary_schema,
-    write_csv_per_folder,
-    write_summary_csv,
-)
-from farebox.sources.tables import read_table, read_trip_days, table_path
-
-__all__ = [
-    "FOR_HIRE",
-    "HIGH_VOLUME",
-    "LAYOUTS",
-    "YELLOW",
-    "YELLOW_LEGACY",
-    "TripLayout",
-    "file_inventory",
-    "folder_predicate",
-    "lake_file_rows",
-    "list_lake_files",
-    "read_lake",
-    "read_summary_csv",
-    "read_table",
-    "read_trip_days",
-    "read_year_folder",
-    "select_folder",
-    "summary_schema",
-    "table_path",
-    "trip_days",
-    "with_source_year",
-    "write_csv_per_folder",
-    "write_summary_csv",
-]

@@ -52,7 +52,7 @@ def _with_relative_path(df: DataFrame) -> DataFrame:
 
 
 def read_lake(spark: SparkSession, lake_root: str, service: str, year: int | None = None,
-              schema: StructType | None = None) -> DataFrame:
+              schema: StructType | str | None = None) -> DataFrame:
     """Trip rows of one service, every year folder or just one, from a lake directory.
 
     Only the chosen folders are listed and read. Footers are merged (in a

@@ -19,7 +19,7 @@ from pyspark.sql.types import TimestampType
 
 from farebox.functions.dates import day_of, text_day, text_timestamp, wall_clock
 from farebox.functions.nulls import quoted
-from farebox.functions.paths import source_year_of
+from farebox.functions.paths import service_of, source_year_of
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,25 @@ def trip_days(df: DataFrame, layout: TripLayout) -> DataFrame:
     )
 
 
+# Event columns of all layouts; upper and lower case don't matter when Parquet files are read.
+EVENT_SCHEMA = (
+    "pickup_datetime timestamp_ntz, tpep_pickup_datetime timestamp_ntz, lpep_pickup_datetime timestamp_ntz, "
+    "Trip_Pickup_DateTime string, dropoff_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "lpep_dropoff_datetime timestamp_ntz, Trip_Dropoff_DateTime string, request_datetime timestamp_ntz, "
+    "trip_miles double, trip_distance double")
+
+
+def event_days(df: DataFrame) -> DataFrame:
+    """Trips read with ``EVENT_SCHEMA``, of any layout, in the shape of ``trip_days``."""
+    def day(event: str) -> Column:
+        return F.coalesce(*(day_of(f"{kind}{event}_datetime") for kind in ("", "tpep_", "lpep_")),
+                          text_day(f"Trip_{event}_DateTime"))
+
+    return df.select(service_of("source_file").alias("service"), "source_file", "source_year",
+                     day("pickup").alias("pickup_day"), day_of("request_datetime").alias("request_day"),
+                     day("dropoff").alias("dropoff_day"), F.coalesce("trip_miles", "trip_distance").alias("miles"))
+
+
 def pickup_times(df: DataFrame, layout: TripLayout) -> DataFrame:
     """Trips of one layout as ``service, source_file, pickup_time`` (wall-clock timestamps).
 

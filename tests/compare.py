@@ -14,7 +14,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["hv_trips", "yellow_trips", "yellow_legacy_trips", "fhv_trips", "lake_files",
+TABLES = ["hv_trips", "yellow_trips", "yellow_legacy_trips", "fhv_trips", "green_trips", "lake_files",
           "listing_pages"]
 REL_TOL = 1e-9
 
