@@ -34,7 +34,8 @@ def components(links: DataFrame) -> DataFrame:
     end are ignored. ``root`` is the smallest node of the component.
     """
     a, b = links.columns
-    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct()
+    # The first round reads the links several times; finding them again each time would be dear.
+    links = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct(), "links")
     seen = None
     while True:
         links = stored(_small_star(_large_star(links)), "components")
