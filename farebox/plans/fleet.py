@@ -49,19 +49,14 @@ def peak_active_trips(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, x.table).select(service_of("source_file").alias("service"),
                                                 x.time(x.pickup).alias("pickup"), x.time(x.dropoff).alias("dropoff"))
         for x in (*LAYOUTS, GREEN)]).where("dropoff > pickup")
-    ends = trips.select("service", F.explode(F.array(
-        F.struct(F.col("pickup").alias("time"), F.lit(1).alias("change")),
-        F.struct(F.col("dropoff").alias("time"), F.lit(-1).alias("change")))).alias("x")).select("service", "x.*")
-    # A drop-off at midnight ends no trip of the new day.
-    ends = ends.withColumn("day", day_of("time")).where("change > 0 or time > cast(day as timestamp_ntz)")
-
     last = day_of(F.col("dropoff") - F.expr("interval 1 microsecond"))
-    overnight = (trips.groupBy("service", day_of("pickup").alias("first"), last.alias("last"))
-                 .agg(F.count("*").alias("change")).where("last > first")
-                 .withColumn("day", F.explode(F.sequence(F.date_add("first", 1), F.col("last"))))
-                 .select("service", F.col("day").cast("timestamp_ntz").alias("time"), "change", "day"))
-
-    changes = ends.unionByName(overnight).groupBy("service", "day", "time").agg(F.sum("change").alias("change"))
+    starts = F.transform(F.sequence(day_of("pickup"), last), lambda day: F.struct(
+        F.greatest("pickup", day.cast("timestamp_ntz")).alias("time"), F.lit(1).alias("change")))
+    end = F.array(F.struct(F.col("dropoff").alias("time"), F.lit(-1).alias("change")))
+    # A drop-off at midnight ends no trip of the new day.
+    changes = (trips.select("service", F.explode(F.concat(starts, end)).alias("x")).select("service", "x.*")
+               .withColumn("day", day_of("time")).where("change > 0 or time > cast(day as timestamp_ntz)")
+               .groupBy("service", "day", "time").agg(F.sum("change").alias("change")))
     so_far = Window.partitionBy("service", "day").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
     return (changes.withColumn("active", F.sum("change").over(so_far)).groupBy("service", "day")
             .agg(F.min(F.struct((-F.col("active")).alias("rank"), "time")).alias("peak"))
