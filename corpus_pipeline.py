@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the runs of lines that earlier ones have; those with nothing else go."""
+    """Documents without the runs of words that earlier ones have; those with nothing else go."""
     had_words = docs.withColumn("_had_words", F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)))
     left = line_runs.drop_repeated_runs(had_words)
     left = left.where(~F.col("_had_words") | F.col("text").rlike(r"\S")).drop("_had_words")

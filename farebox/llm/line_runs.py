@@ -1,12 +1,10 @@
-"""Deleting runs of lines that were seen before, in the same or an earlier document.
-
-Texts are cut into lines, long lines at the ends of their sentences too, so that a
-passage pasted into a line still lines up. Consecutive lines of at least
-``KEY_WORDS`` words are hashed together; of the hashes that start within
-``SPAN_WORDS`` words, the smallest is a fingerprint. Two documents that share a run
-of ``KEY_WORDS + SPAN_WORDS`` words therefore share a fingerprint. Each later
-place of a fingerprint is matched with its first place, and the match is extended
-both ways, line by line.
+"""Deleting runs of words that were seen before, in the same or an earlier document.
+
+A run is deleted when it has at least ``LEAST_WORDS`` words, wherever in a line or
+sentence it starts and ends. Windows of that many words are compared by their hash.
+So that not every window has to be sent around, each is first named by a key, the
+smallest hash of ``KEY_WORDS`` words in it. Equal windows have equal keys, so only
+windows whose key occurs twice are compared.
 """
 
 from __future__ import annotations
@@ -15,133 +13,130 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from farebox.llm.shingles import hashes, mixed
+from farebox.llm.shingles import hashes, mixed, words
 from farebox.llm.store import stored
 from farebox.sources.tables import read_table
 
-KEY_WORDS, SPAN_WORDS = 15, 15
-LEAST_WORDS = KEY_WORDS + SPAN_WORDS  # words in a run that is deleted
-
-
-def lines(text: str) -> list[str]:
-    """The pieces of a text, which joined give the text again."""
-    mark = next(c for c in map(chr, range(0x110000)) if c not in text)
-    for end in ("\n", ". ", "! ", "? "):
-        text = text.replace(end, end + mark)
-    return text.split(mark)
-
-
-def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and number of words of every line; case and white space don't count."""
-    found = [x.lower().split() for x in map(str.encode, lines(text))]
-    return hashes([b" ".join(x) for x in found]), np.array([len(x) for x in found], int)
-
-
-def fingerprints(line: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen hashes and the numbers of the lines they start at."""
-    before = np.concatenate([[0], np.cumsum(words)])
-    starts = np.flatnonzero((words > 0) & (before[-1] - before[:-1] >= KEY_WORDS))
-    if not len(starts):
-        return np.zeros(0, np.uint64), starts
-    ends = np.searchsorted(before, before[starts] + KEY_WORDS)
-    key = np.zeros(len(starts), np.uint64)
-    for k in range(int((ends - starts).max())):
-        inside = starts + k < ends
-        with_words = inside & (words[np.minimum(starts + k, len(words) - 1)] > 0)
-        key[with_words] = mixed(key[with_words] * np.uint64(3) + line[starts[with_words] + k])
-    last = np.searchsorted(before[starts], before[starts] + SPAN_WORDS)
-    best = np.arange(len(starts))
-    for k in range(1, int((last - best).max())):
-        other = np.minimum(np.arange(len(starts)) + k, len(starts) - 1)
-        best = np.where((np.arange(len(starts)) + k < last) & (key[other] < key[best]), other, best)
-    best = np.unique(best)
-    return key[best], starts[best]
-
-
-def extended(own: np.ndarray, first: np.ndarray, at: int, first_at: int) -> tuple[int, int]:
-    """The longest run of equal lines around a pair of equal ones, as numbers in ``own``."""
-    shift = first_at - at
-    low, high = max(0, -shift), min(len(own), len(first) - shift)
-    differ = np.flatnonzero(own[low:high] != first[low + shift:high + shift]) + low
-    k = np.searchsorted(differ, at)
-    return (int(differ[k - 1]) + 1 if k else low), (int(differ[k]) if k < len(differ) else high)
-
-
-def without(text: str, runs: list) -> str:
-    """The text without the lines in ``runs``, where these add up to ``LEAST_WORDS`` words in a row."""
-    pieces = lines(text)
-    words = np.array([len(x.encode().split()) for x in pieces], int)
-    gone = np.zeros(len(pieces) + 1, bool)
-    for start, end in runs:
-        gone[start:end] = True
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(int)))
-    for start, end in zip(edges[::2], edges[1::2]):
-        if words[start:end].sum() < LEAST_WORDS:
-            gone[start:end] = False
-    return "".join(x for x, g in zip(pieces, gone) if not g)
-
-
-def _prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+KEY_WORDS = 10
+LEAST_WORDS = 30  # words in a run that is deleted
+
+
+def run_hashes(word: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words, built from runs of half the length; none for fewer words."""
+    if len(word) < width:
+        return word[:0]
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        word = word[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + word[step:]
+        size += step
+    return mixed(word)
+
+
+def window_keys(key: np.ndarray) -> np.ndarray:
+    """For every window of ``LEAST_WORDS`` words the smallest of the hashes ``key`` that lie in it."""
+    size, width = 1, LEAST_WORDS - KEY_WORDS + 1
+    if len(key) < width:
+        return key[:0]
+    while size < width:
+        step = min(size, width - size)
+        key = np.minimum(key[:-step], key[step:])
+        size += step
+    return key
+
+
+def without(text: str, places: np.ndarray) -> str:
+    """The text without the windows that start at the words numbered ``places``."""
+    data = text.encode("utf-8", "surrogatepass")
+    code = np.frombuffer(data, np.uint8)
+    white = np.concatenate([[True], (code == 32) | ((code >= 9) & (code <= 13)), [True]])
+    edges = np.flatnonzero(white[1:] != white[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    depth = np.zeros(len(starts) + 1, int)
+    np.add.at(depth, places, 1)
+    np.add.at(depth, places + LEAST_WORDS, -1)
+    gone = np.concatenate([[False], np.cumsum(depth) > 0])
+    turns = np.flatnonzero(gone[1:] != gone[:-1])
+    kept, at = [], 0
+    for i, j in zip(turns[::2], turns[1::2]):
+        before, after = ends[i - 1] if i else 0, starts[j] if j < len(starts) else len(data)
+        # The white space on one side of the run stays: that with the line break.
+        if i and b"\n" in data[ends[j - 1]:after] and b"\n" not in data[before:starts[i]]:
+            kept.append(data[at:before])
+            at = ends[j - 1]
+        else:
+            kept.append(data[at:starts[i]])
+            at = after
+    return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
+
+
+def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every key of a text, and once more if it has several places there."""
     for batch in batches:
         rows = []
         for text in batch["text"]:
-            line, words = line_hashes(text)
-            key, at = fingerprints(line, words)
-            rows.append((line.view(np.int64), key.view(np.int64), at.astype(np.int32)))
-        yield pd.concat([batch[["doc_id", "doc"]].reset_index(drop=True),
-                         pd.DataFrame(rows, columns=["lines", "keys", "places"])], axis=1)
+            key = run_hashes(hashes(words(text)), KEY_WORDS)
+            named = window_keys(key)
+            named = np.unique(named[np.flatnonzero(np.diff(named, prepend=~named[:1]))])
+            key = np.sort(key)
+            twice = np.searchsorted(key, named, "right") - np.searchsorted(key, named) > 1
+            rows.append(np.concatenate([named, named[twice]]).view(np.int64))
+        yield pd.DataFrame({"doc": batch["doc"], "keys": pd.Series(rows, batch.index, dtype=object)})
 
 
-def _extensions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows with one of the keys; ``again`` marks those that stand further up in the same text."""
     for batch in batches:
         rows = []
-        for doc, same, own, first, seeds in zip(batch["doc"], batch["same"], batch["own"], batch["first"], batch["seeds"]):
-            found = set()
-            for seed in seeds:
-                start, end = extended(own, first, seed["place"], seed["first_place"])
-                found.add((max(start, seed["first_place"] + 1) if same else start, end))
-            rows.append((doc, [{"start": a, "end": b} for a, b in sorted(found)]))
-        yield pd.DataFrame(rows, columns=["doc", "runs"])
+        for text, keys in zip(batch["text"], batch["keys"]):
+            word = hashes(words(text))
+            places = np.flatnonzero(np.isin(window_keys(run_hashes(word, KEY_WORDS)), np.asarray(keys, np.int64).view(np.uint64)))
+            window = run_hashes(word, LEAST_WORDS)[places]
+            again = np.ones(len(places), bool)
+            again[np.unique(window, return_index=True)[1]] = False
+            # These need no comparison, so their hashes are spread: a text of one repeated word would meet in one task.
+            window[again] = mixed(window[again] + places[again].astype(np.uint64))
+            rows.append((window.view(np.int64), places.astype(np.int32), again))
+        yield pd.concat([batch[["doc_id", "doc"]].reset_index(drop=True),
+                         pd.DataFrame(rows, columns=["windows", "places", "again"])], axis=1)
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """For every text with lines seen before: ``doc`` (a hash of doc_id and text) and their ``runs``."""
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """For every text with windows seen before: ``doc`` (a hash of doc_id and text) and the ``places`` they start at."""
     given = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc")).where(
         "doc_id is not null and text is not null")
-    marked = stored(given.mapInPandas(
-        _prints, "doc_id long, doc long, lines array<long>, keys array<long>, places array<int>"), "line-hashes")
-    prints = (marked.select("doc_id", "doc", F.explode(F.arrays_zip("keys", "places")).alias("x"))
-              .select("doc_id", "doc", F.col("x.keys").alias("key"), F.col("x.places").alias("place")))
-    first = (prints.groupBy("key").agg(F.min(F.struct("doc_id", "doc", "place")).alias("x"), F.count("*").alias("n"))
-             .where("n > 1").select("key", F.col("x.doc").alias("first_doc"), F.col("x.place").alias("first_place")))
-    seeds = (prints.join(first, "key").where("doc <> first_doc or place <> first_place").groupBy("doc", "first_doc")
-             .agg(F.collect_set(F.struct("place", "first_place")).alias("seeds")))
-    known = marked.select("doc", "lines").dropDuplicates(["doc"])
-    both = (seeds.join(known.withColumnRenamed("lines", "own"), "doc")
-            .join(known.toDF("first_doc", "first"), "first_doc")
-            .select("doc", (F.col("doc") == F.col("first_doc")).alias("same"), "own", "first", "seeds"))
-    runs = both.mapInPandas(_extensions, "doc long, runs array<struct<start: int, end: int>>")
-    return runs.groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    keys = stored(given.select("doc", "text").mapInPandas(_keys, "doc long, keys array<long>"), "window-keys").select(
+        "doc", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    marked = keys.join(shared, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    windows = (given.join(marked, "doc").select("doc_id", "doc", "text", "keys")
+               .mapInPandas(_windows, "doc_id long, doc long, windows array<long>, places array<int>, again array<boolean>")
+               .select("doc_id", "doc", F.explode(F.arrays_zip("windows", "places", "again")).alias("x"))
+               .select("doc_id", "doc", F.col("x.windows").alias("window"), F.col("x.places").alias("place"), "x.again"))
+    first = F.first("doc").over(Window.partitionBy("window").orderBy("doc_id", "doc"))
+    return (windows.withColumn("first", first).where("again or doc <> first")
+            .groupBy("doc").agg(F.collect_list("place").alias("places")))
 
 
 def drop_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` shortened by every run of at least 30 words seen before.
 
     The first place stays: that of the smallest doc_id, and in a document the
-    topmost. All columns come back, and every row does, if only with an empty text.
-    Null texts stay null. Rows without a doc_id have no place in the order and stay
-    as they are; rows that repeat both doc_id and text count as one document.
+    topmost. Case and white space don't count. All columns come back, and every row
+    does, if only with an empty text. Null texts stay null. Rows without a doc_id
+    have no place in the order and stay as they are; rows that repeat both doc_id
+    and text count as one document.
     """
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([t if r is None or t is None else without(t, [(x["start"], x["end"]) for x in r])
-                          for t, r in zip(texts, runs)], dtype=object)
+    def cut(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([t if p is None or t is None else without(t, np.asarray(p, int))
+                          for t, p in zip(texts, places)], dtype=object)
 
-    found = stored(repeated_runs(docs), "repeated-runs").toDF("_doc", "_runs")
+    found = stored(repeated_windows(docs), "repeated-windows").toDF("_doc", "_places")
     return (docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["_doc"], "left")
-            .withColumn("text", cut("text", "_runs")).select(*docs.columns))
+            .withColumn("text", cut("text", "_places")).select(*docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 import random
+import re
 
-from farebox.llm.line_runs import LEAST_WORDS, drop_repeated_runs, line_hashes, lines
+from farebox.llm.line_runs import LEAST_WORDS, drop_repeated_runs
+
+
+def lines(text: str) -> list[str]:
+    """The lines and sentences of a text, which joined give the text again."""
+    return re.split(r"(?<=\n)|(?<=[.!?] )", text)
+
+
+def line_hashes(text: str) -> tuple[list, list]:
+    found = [x.lower().split() for x in lines(text)]
+    return [" ".join(x) for x in found], [len(x) for x in found]
 
 
 def _words(rng, n):
@@ -56,3 +67,32 @@ def test_repeats_within_a_text_and_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.text.strip()) for r in got) == [
         (0, passage), (1, f"{passage}\nmiddle\nend"), (2, "z"), (2, "z")]
     assert drop_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def _brute_words(rows: list) -> dict:
+    """The words left when every window of 30 words goes that occurs at an earlier place."""
+    seen, out = set(), {}
+    for doc, text in sorted(rows):
+        words = text.split()
+        gone = [False] * len(words)
+        for i in range(len(words) - LEAST_WORDS + 1):
+            window = tuple(words[i:i + LEAST_WORDS])
+            if window in seen:
+                gone[i:i + LEAST_WORDS] = [True] * LEAST_WORDS
+            seen.add(window)
+        out[doc] = [x for x, g in zip(words, gone) if not g]
+    return out
+
+
+def test_runs_that_start_and_end_inside_sentences(spark):
+    rng = random.Random(5)
+    passages = [_words(rng, n) for n in (29, 30, 31, 53)] + [_sentences(rng, 9)[12:-9]]
+    # The first document has a part of every passage, so the passage's own first place is a later one.
+    rows = [(0, " ".join(" ".join(p.split()[8:24]) + " " + _words(rng, 3) for p in passages))]
+    rows += [(i, f"{_words(rng, rng.randrange(1, 40))} {rng.choice(passages)} {_words(rng, rng.randrange(1, 40))}")
+             for i in range(1, 60)]
+    rows += [(70, "again " * 500), (71, f"Intro {passages[3]}\nnext line")]
+    docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_runs(docs.repartition(3)).collect()}
+    assert {k: v.split() for k, v in got.items()} == _brute_words(rows)
+    assert got[71] == "Intro\nnext line"
