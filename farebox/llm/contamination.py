@@ -57,8 +57,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``;
     other columns are ignored. Returns ``doc_id``, ``item_id``, ``start`` (the
     window's first word), ``n_words`` and ``similarity``. An item's shingle weighs
-    less the more items have it. Items and documents of fewer than five words, null
-    and empty texts, and rows without an id bring no hits; repeated rows bring one.
+    less the more items have it; one that the item lacks weighs the item's average.
+    Items and documents of fewer than five words, null and empty texts, and rows
+    without an id bring no hits; repeated rows bring one.
     """
     texts = (items.where("item_id is not null and text is not null").select("item_id", _words("text").alias("w"))
              .select("item_id", F.size("w").alias("n_words"), _shingles("w").alias("item")).distinct())
@@ -95,8 +96,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     both = F.array_intersect("window", F.map_keys("weights"))
     shared = total(F.transform(both, lambda h: F.element_at("weights", h)))
     others = F.size(F.array_distinct("window")) - F.size(both)
+    whole = total(F.map_values("weights"))
+    # Foreign shingles weigh as much as the item's own on average, or a change would cost more in an item with several ids.
+    foreign = others * whole / F.size("weights")
     return (left.join(right, ["n_words", "block", "value"]).where(apart <= RADIUS)
-            .withColumn("similarity", shared / (total(F.map_values("weights")) + others))
+            .withColumn("similarity", shared / (whole + foreign))
             .where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("x"))
             .select("doc_id", "item_id", (-F.col("x.col2")).alias("start"), "x.n_words", "x.similarity"))

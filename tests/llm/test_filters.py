@@ -38,6 +38,17 @@ def test_passages_are_found_and_clean_documents_are_not(spark):
     assert contamination.benchmark_hits(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_altered_copies_of_items_with_several_ids_are_found(spark):
+    rng = random.Random(12)
+    twice, often = _prose(rng, 50).split(), _prose(rng, 50).split()
+    items = [(i, " ".join(twice)) for i in range(2)] + [(i, " ".join(often)) for i in range(2, 22)]
+    docs = [(1, " ".join([*twice[:25], "changed", *twice[26:]])), (2, " ".join([*often[:-1], "changed"])), (3, _prose(rng, 50))]
+    hits = contamination.benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"),
+                                        spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(h.doc_id, h.item_id, round(h.similarity, 6)) for h in hits} == (
+        {(1, i, round(41 / 51, 6)) for i in range(2)} | {(2, i, round(45 / 47, 6)) for i in range(2, 22)})
+
+
 def test_viterbi_finds_the_best_of_all_label_sequences():
     rng = np.random.default_rng(0)
     for _ in range(50):
