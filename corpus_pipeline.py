@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farebox.llm import contamination, line_runs, near_duplicates, packing, toxicity
-from farebox.llm.store import stored
+from farebox.llm.store import numbered, stored
 from farebox.sources.tables import read_table
 
 
@@ -36,9 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the table ``benchmark``."""
-    hits = contamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of the table ``benchmark``, each row judged by its own text."""
+    rows = numbered(docs, "_row", "rows")
+    hits = contamination.benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(hits.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

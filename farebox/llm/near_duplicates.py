@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farebox.llm.components import components
 from farebox.llm.shingles import mixed, shingle_set
-from farebox.llm.store import stored
+from farebox.llm.store import numbered, stored
 from farebox.sources.tables import read_table
 
 WIDTH = 5            # words in a shingle
@@ -214,10 +214,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 def keep_one(docs: DataFrame) -> DataFrame:
     """One row of ``docs``, with all columns, for each group of near-duplicates: that with the smallest doc_id.
 
-    Of rows that share a doc_id one stays, too. Rows without a doc_id are dropped.
+    Rows are grouped by their texts alone. So rows that share a doc_id stay if their
+    texts differ, and rows without a doc_id stay unless the group has one with it.
+    Texts without words are nobody's duplicates.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = numbered(docs, "_row", "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("x")).select("x._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from farebox.plans.workspace import job_dir
 
@@ -16,3 +16,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` stored with a number of its own for every row, in a further column."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), name)

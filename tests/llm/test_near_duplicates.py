@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import tempfile
 
+from corpus_pipeline import drop_contaminated
 from farebox.llm.near_duplicates import keep_one, least_matches, near_duplicates
 
 
@@ -52,6 +55,18 @@ def test_repeated_rows_and_missing_ids(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_clean_rows_stay_whatever_their_ids(spark):
+    rows = [(1, "a b c d e f"), (1, "g h i j k l"), (None, "m n o p q r"), (None, "s t u v w x"), (None, "a b c d e f"),
+            (0, "G H I J K L"), (7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(map(tuple, keep_one(docs.repartition(3)).collect())) == {*rows[:1], *rows[2:4], *rows[5:]}
+    passage = " ".join(map(str, range(30)))
+    mixed = spark.createDataFrame([(1, passage), (1, "clean"), (None, passage), (None, "clean too")], docs.schema)
+    folder = tempfile.mkdtemp(prefix="farebox-benchmark-")
+    spark.createDataFrame([(5, passage)], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
+    assert set(map(tuple, drop_contaminated(spark, mixed, folder).collect())) == {(1, "clean"), (None, "clean too")}
+
+
 def test_pruning_leaves_a_true_pair_its_chance():
     assert [least_matches(n, 75, 1e-6) for n in (1, 40)] == [0, least_matches(40, 75, 1e-6)]
     assert 12 <= least_matches(40, 75, 1e-6) <= 20
