@@ -7,7 +7,7 @@ that a model is trained on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from farebox.sources.tables import read_table
 
@@ -46,7 +46,8 @@ def perspectives(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``;
     other columns are ignored. Turn numbers decide the parts, so even a huge
-    dialogue is never gathered whole. Turns with the same number are ordered by
+    dialogue is never gathered whole; each part begins with the instructions of the
+    parts before it. Turns with the same number are ordered by
     speaker and text, repeated rows stay, a turn without a number comes first, a
     null text is empty and a null role is the speaker "unknown". Marks of the format
     inside texts are broken up by a blank. Rows without a conv_id belong to no
@@ -59,6 +60,9 @@ def perspectives(conversations: DataFrame) -> DataFrame:
         safe(F.coalesce("text", F.lit(""))).alias("text"))
     speakers = turns.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    instructions = F.flatten(F.collect_list(F.filter("turns", lambda t: t["role"] == SYSTEM)).over(earlier))
+    parts = parts.select("conv_id", "part", F.concat(instructions, "turns").alias("turns"))
     joined = F.array_join(F.transform("segments", lambda x: F.concat(x["head"], x["body"])), "")
     return (parts.join(speakers, "conv_id").select("conv_id", "speaker", "part", _rendered("turns", "speaker").alias("segments"))
             .select("conv_id", "speaker", "part", joined.alias("text"), _masks("segments").alias("masks")))

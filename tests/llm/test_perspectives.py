@@ -18,3 +18,15 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert cut(ann) == ["How é 𝄞?<|im_end|>\n"] and cut(got[1, "bo", 0]) == ["Fine < |im_end|><|im_end|>\n"]
     assert cut(got[1, "ann", 1]) == ["<|im_end|>\n"] and cut(got[1, "bo", 1]) == []
     assert cut(got[3, "unknown", 0]) == ["hi<|im_end|>\n"] * 2
+
+
+def test_every_part_begins_with_the_instructions_so_far(spark):
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "one"), (1, 65, "ann", "two"), (1, 66, "system", "Be brief."), (1, 130, "ann", "three")]
+    got = {r.part: r for r in perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    system = lambda text: f"<|im_start|>system\n{text}<|im_end|>\n"
+    own = lambda text: f"<|im_start|>assistant\n{text}<|im_end|>\n"
+    assert [got[i].text for i in range(3)] == [
+        system("Be kind.") + own("one"), system("Be kind.") + own("two") + system("Be brief."),
+        system("Be kind.") + system("Be brief.") + own("three")]
+    assert [[r.text[m.start:m.end] for m in r.masks] for _, r in sorted(got.items())] == [
+        [f"{x}<|im_end|>\n"] for x in ("one", "two", "three")]
