@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farebox.llm.chain import Chain, decode, train
-from farebox.llm.shingles import hashes, runs
+from farebox.llm.shingles import hashes, mixed, runs
 from farebox.sources.tables import read_table
 
 SAMPLE = 4000           # labelled documents that the model is trained on, at most
@@ -24,6 +24,7 @@ LEAST_WORDS = 10
 MOST_REPEATED = 20      # percent of words in repeated windows
 WINDOW = 5              # words
 PLACES = 40             # training cuts longer documents into sequences of so many lines
+SEQUENCES = 5           # that one document gives to the training, at most
 SYMBOLS = "#*$%&|<>"
 _UPPER, _LOWER, _DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789"
 MEASURES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -72,18 +73,25 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good documents. A line takes
     its document's label. The sample is the ``sample`` labelled documents whose
-    doc_id has the smallest hash, so it is bounded and the same every time.
+    doc_id has the smallest hash, so it is bounded and the same every time. Of a
+    document of over 200 lines five sequences of 40 are used, chosen by hash from its
+    whole length.
     """
     chosen = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(label, line_features(text or "")[0]) for label, text in zip(batch["quality"], batch["text"])]
-            parts = [(int(label), x[at:at + PLACES]) for label, x in found for at in range(0, min(len(x), 5 * PLACES), PLACES)]
+            parts = []
+            for label, text, draw in zip(batch["quality"], batch["text"], batch["draw"].to_numpy(np.int64).view(np.uint64)):
+                x = line_features(text or "")[0]
+                starts = np.arange(0, len(x), PLACES)
+                places = starts[np.argsort(mixed(starts.astype(np.uint64) + draw))[:SEQUENCES]]
+                parts.extend((int(label), x[at:at + PLACES]) for at in np.sort(places))
             yield pd.DataFrame({"label": [p[0] for p in parts], "lines": [p[1].ravel() for p in parts]})
 
-    got = docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text").mapInPandas(
+    got = docs.select("doc_id", "text").join(chosen, "doc_id").select(
+        "quality", "text", F.xxhash64("doc_id").alias("draw")).mapInPandas(
         lines, "label int, lines array<double>").toPandas()
     k = line_features("a")[0].shape[1]
     features, mask = np.zeros((len(got), PLACES, k)), np.zeros((len(got), PLACES), bool)

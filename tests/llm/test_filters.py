@@ -82,6 +82,16 @@ def test_measures_match_plain_counts(spark):
     assert quality.assess(docs.limit(0), quality.fit(docs, labels.limit(0))).count() == 0
 
 
+def test_training_sees_boilerplate_far_down_in_long_documents(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda features, mask, labels: seen.append(features))
+    rows = [(i, "some plain words stand here.\n" * 200 + "### $$$ ###\n" * 4000) for i in range(5)]
+    quality.fit(spark.createDataFrame(rows, "doc_id long, text string"),
+                spark.createDataFrame([(i, 0) for i in range(5)], "doc_id long, quality int"))
+    symbols = seen[0][:, :, 2]
+    assert len(symbols) == 25 and symbols.max() == 1
+
+
 def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
     rng = random.Random(9)
     marks = ["idiot", "scum", "clown", "zzorg", "qqual"]  # two of them are in no lexicon
