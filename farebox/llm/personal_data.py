@@ -22,7 +22,7 @@ from farebox.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 LIKELY = "likely"        # kind of the spans that the trees add
-SAMPLE = 20_000          # proposals that the trees are trained on, at most; as many calibrate the threshold
+SAMPLE = 20_000          # proposals that the trees are trained on, at most; all others calibrate the threshold
 PRECISION = 0.9          # share of checked spans among the calibration examples above the threshold
 AROUND = 16              # characters of context before a proposal
 
@@ -87,6 +87,19 @@ def _features(span: str) -> dict[str, Column]:
         before.rlike(CUES).cast("double"), before.rlike(r"""[="':]\s*$""").cast("double")]))
 
 
+def _threshold(scores: DataFrame) -> float | None:
+    """The least ``chance`` down to which enough of the proposals are checked spans; None if even the highest fails."""
+    steps = {r["chance"]: (r["n"], r["right"]) for r in scores.groupBy("chance").agg(
+        F.count("*").alias("n"), F.sum("label").alias("right")).collect()}
+    threshold, n, right = None, 0, 0.0
+    for p in sorted(steps, reverse=True):
+        n, right = n + steps[p][0], right + steps[p][1]
+        if right < PRECISION * n:
+            break
+        threshold = p
+    return threshold
+
+
 def _likely(spans: DataFrame) -> DataFrame:
     """The proposals ``(row, start, end)`` that the trees take for personal data though no check confirms them."""
     inside = F.exists("known", lambda k: (k["start"] < F.col("x.end")) & (k["end"] > F.col("x.start")))
@@ -94,24 +107,16 @@ def _likely(spans: DataFrame) -> DataFrame:
         "row", "x.start", "x.end", inside.cast("double").alias("label"), *(c.alias(n) for n, c in _features("x").items()))
     proposed = stored(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposed)
                       .select("row", "start", "end", "label", "features", F.xxhash64("row", "start").alias("draw")), "proposals")
-    sample = stored(proposed.orderBy("draw", "row", "start").limit(2 * SAMPLE), "proposal-sample")
-    none = proposed.where("false").select("row", "start", "end")
-    train, rest = sample.where("draw % 2 = 0"), sample.where("draw % 2 <> 0")
-    if train.select("label").distinct().count() < 2:
-        return none
+    train = stored(proposed.where("draw % 2 = 0").orderBy("draw", "row", "start").limit(SAMPLE), "proposal-sample")
+    labels, last = train.agg(F.countDistinct("label"), F.max("draw")).first()
+    if labels < 2:
+        return proposed.where("false").select("row", "start", "end")
     model = GBTClassifier(maxIter=8, maxDepth=4, seed=1, maxBins=32).fit(train)
-    chance = F.round(vector_to_array("probability")[1], 2)
-    steps = {r["p"]: (r["n"], r["right"]) for r in model.transform(rest).groupBy(chance.alias("p")).agg(
-        F.count("*").alias("n"), F.sum("label").alias("right")).collect()}
-    threshold, n, right = None, 0, 0.0
-    for p in sorted(steps, reverse=True):
-        n, right = n + steps[p][0], right + steps[p][1]
-        if right < PRECISION * n:
-            break
-        threshold = p
-    if threshold is None:
-        return none
-    return model.transform(proposed.where("label = 0")).where(chance >= threshold).select("row", "start", "end")
+    scores = stored(model.transform(proposed).select(
+        "row", "start", "end", "label", F.round(vector_to_array("probability")[1], 2).alias("chance"),
+        ((F.col("draw") % 2 != 0) | (F.col("draw") > last)).alias("unseen")), "proposal-scores")
+    threshold = _threshold(scores.where("unseen"))
+    return scores.where((F.col("label") == 0) & (F.col("chance") >= F.lit(threshold))).select("row", "start", "end")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

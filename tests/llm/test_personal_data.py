@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from farebox.llm import personal_data
 from farebox.llm.personal_data import KINDS, find_personal_data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -37,3 +38,12 @@ def test_checked_kinds_match_plain_expressions(spark):
 
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_all_proposals_outside_the_training_calibrate_the_threshold(spark, monkeypatch):
+    counted, threshold = [], personal_data._threshold
+    monkeypatch.setattr(personal_data, "SAMPLE", 50)
+    monkeypatch.setattr(personal_data, "_threshold", lambda scores: counted.append(scores.count()) or threshold(scores))
+    rows = [(i, f"call +44 20 7946 {i:04}" if i % 2 else f"part 12345{i:06}") for i in range(400)]
+    assert find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).count() == 400
+    assert counted == [350]
