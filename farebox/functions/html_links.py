@@ -12,7 +12,9 @@ For each anchor with an ``href`` the scan records its index among such anchors
 (``pos``), its ``title`` as written (None when absent), its ``href`` and the
 years of the answer sections that enclose it. An answer section is a ``div``
 whose class is exactly ``faq-answers`` and whose id is ``faq`` plus a four-digit year;
-only the first such ``div`` of each id on a page counts. Headings are ``div``
+only the first such ``div`` of each id on a page counts. ``listed`` keeps the same
+years for sections that may have further classes, as an opened one has
+(``faq-answers open``); their first ``div`` is found on its own. Headings are ``div``
 elements whose class is exactly ``faq-questions collapsed`` and whose
 ``data-answer`` is ``faq20`` plus two digits.
 """
@@ -34,14 +36,15 @@ class PageScan:
     """Links and section headings found on one page."""
 
     anchors: list[tuple[int, str | None, str, list[int]]] = field(default_factory=list)
+    listed: list[list[int]] = field(default_factory=list)
     headings: list[int] = field(default_factory=list)
 
 
 class _Scanner(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[int | None] = []
-        self.seen_ids: set[str] = set()
+        self.open: list[tuple[int | None, int | None]] = []
+        self.seen_ids: tuple[set[str], set[str]] = set(), set()
         self.scan = PageScan()
         self._headings: set[int] = set()
 
@@ -49,31 +52,38 @@ class _Scanner(HTMLParser):
         """Sections such as ``<![if x]>`` are comments to a browser."""
         return self.parse_bogus_comment(i)
 
+    def _section(self, seen: set[str], ident: str) -> int | None:
+        """The year of an answer section if it is the first with its id."""
+        m = _SECTION_ID.fullmatch(ident)
+        if ident in seen or not m:
+            return None
+        seen.add(ident)
+        return int(m.group(1))
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {k: v or "" for k, v in reversed(attrs)}
-        section = None
+        exact = listed = None
         if tag == "div":
-            cls = values.get("class")
-            if cls == ANSWER_CLASS and "id" in values:
-                ident = values["id"]
-                if ident not in self.seen_ids:
-                    self.seen_ids.add(ident)
-                    m = _SECTION_ID.fullmatch(ident)
-                    section = int(m.group(1)) if m else None
+            cls = values.get("class", "")
+            if ANSWER_CLASS in cls.split():
+                listed = self._section(self.seen_ids[1], values.get("id", ""))
+                if cls == ANSWER_CLASS:
+                    exact = self._section(self.seen_ids[0], values.get("id", ""))
             elif cls == HEADING_CLASS:
                 m = _HEADING_ANSWER.fullmatch(values.get("data-answer", ""))
                 if m and (year := 2000 + int(m.group(1))) not in self._headings:
                     self._headings.add(year)
                     self.scan.headings.append(year)
         elif tag == "a" and "href" in values:
-            years = [y for y in self.open if y is not None]
+            years, listed_years = ([y for y in kind if y is not None] for kind in zip(*self.open, (None, None)))
             self.scan.anchors.append((len(self.scan.anchors), values.get("title"),
                                       values["href"], years))
+            self.scan.listed.append(listed_years)
         if tag == "div":
-            self.open.append(section)
+            self.open.append((exact, listed))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "div" and self.open:

@@ -31,12 +31,13 @@ SERVICE_YEARS = {
 }
 
 ANCHOR_SCHEMA = ("page_id long, fetched_at timestamp_ntz, pos int, title string, href string, "
-                 "sections array<int>")
+                 "sections array<int>, listed array<int>")
 HEADING_SCHEMA = "page_id long, year int"
 
 _ANCHOR_ARROW = pa.schema([
     ("page_id", pa.int64()), ("fetched_at", pa.timestamp("us")), ("pos", pa.int32()),
     ("title", pa.string()), ("href", pa.string()), ("sections", pa.list_(pa.int32())),
+    ("listed", pa.list_(pa.int32())),
 ])
 _HEADING_ARROW = pa.schema([("page_id", pa.int64()), ("year", pa.int32())])
 
@@ -49,9 +50,9 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                       batch.column("html").to_pylist()):
             if html is None:
                 continue
-            for pos, title, href, years in scan_page(html).anchors:
-                for name, value in zip(_ANCHOR_ARROW.names,
-                                       (pid, fetched, pos, title, href, years)):
+            scan = scan_page(html)
+            for anchor, listed in zip(scan.anchors, scan.listed):
+                for name, value in zip(_ANCHOR_ARROW.names, (pid, fetched, *anchor, listed)):
                     cols[name].append(value)
         yield pa.RecordBatch.from_pydict(cols, schema=_ANCHOR_ARROW)
 
@@ -118,14 +119,17 @@ def _service_titles() -> list:
     return [F.lit(t) for t in SERVICE_YEARS]
 
 
-def section_links(anchors: DataFrame) -> DataFrame:
-    """Anchors inside each year's first answer section, one row per (anchor, section year)."""
-    return anchors.select("*", F.explode("sections").alias("year")).drop("sections")
+def section_links(anchors: DataFrame, sections: str = "sections") -> DataFrame:
+    """Anchors inside each year's first answer section, one row per (anchor, section year).
+
+    ``sections`` are those of exactly the class ``faq-answers``, ``listed`` those that have it among others.
+    """
+    return anchors.select("*", F.explode(sections).alias("year")).drop("sections", "listed")
 
 
 def service_year_links(anchors: DataFrame) -> DataFrame:
-    """Links inside each year's answer section whose title names a trip service exactly."""
-    return (section_links(anchors)
+    """Links inside each year's answer section, open or not, whose title names a trip service exactly."""
+    return (section_links(anchors, "listed")
             .where(F.col("title").isin(*_service_titles()))
             .select("page_id", "year", "title", "pos", "href"))
 

@@ -78,19 +78,31 @@ def zone_demand_forecast(spark: SparkSession, root: str, start: dt.datetime = dt
     def at(time: dt.datetime) -> Column:
         return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
-    week_hour = (F.dayofweek("hour") * 24 + F.hour("hour")).alias("week_hour")
+    week_hour = F.dayofweek("hour") * 24 + F.hour("hour")
     past = counts.where((F.col("hour") < at(start)) & (F.col("hour") >= at(start - HISTORY)))
-    recent, year = past.agg(F.sum(F.when(F.col("hour") >= at(start - horizon), F.col("pickups"))), F.sum("pickups")).first()
-    weekly, year = (recent or 0) / (horizon / dt.timedelta(weeks=1)), year or 1
-
-    cells = past.groupBy("zone", week_hour).agg(F.sum("pickups").alias("in_cell"))
-    zones = past.groupBy("zone").agg(F.sum("pickups").alias("in_zone"))
-    pattern = past.groupBy(week_hour).agg((F.sum("pickups") / year).alias("usual"))
-    hours = F.sequence(at(start), at(start + horizon - dt.timedelta(hours=1)), F.expr("interval 1 hour"))
-    known = {c: F.coalesce(c, F.lit(0.0)) for c in ("in_cell", "in_zone", "usual")}
-    part = (F.col("in_cell") + POOLED_TRIPS * F.col("usual")) / (F.col("in_zone") + POOLED_TRIPS)
-    return (counts.select("zone").distinct().withColumn("hour", F.explode(hours)).select("*", week_hour)
-            .join(cells, ["zone", "week_hour"], "left").join(zones, "zone", "left").join(pattern, "week_hour", "left")
-            .withColumns(known).join(counts, ["zone", "hour"], "left")
+    # A row for each hour of the week, whatever the number of trips.
+    recently = F.when(F.col("hour") >= at(start - horizon), F.col("pickups"))
+    pattern = {r.week_hour: (r.recent or 0, r.year) for r in past.groupBy(week_hour.alias("week_hour")).agg(
+        F.sum(recently).alias("recent"), F.sum("pickups").alias("year")).collect()}
+    weekly = sum(recent for recent, _ in pattern.values()) / (horizon / dt.timedelta(weeks=1))
+    year = sum(n for _, n in pattern.values()) or 1
+    usual = F.create_map(*[F.lit(x) for hour, (_, n) in pattern.items() for x in (hour, n / year)], F.lit(-1), F.lit(0.0))
+
+    # A zone's counts of the past by hour of the week, and those of the hours to forecast.
+    last = horizon - dt.timedelta(hours=1)
+    known = F.col("hour").between(at(start - HISTORY), at(start - dt.timedelta(hours=1)))
+    wanted = F.col("hour").between(at(start), at(start + last))
+    hours = F.sequence(at(start), at(start + last), F.expr("interval 1 hour"))
+    # Trips without a pickup time add their zone, but belong to no hour.
+    zones = counts.groupBy("zone", F.coalesce(week_hour, F.lit(-1)).alias("week_hour")).agg(
+        F.coalesce(F.sum(F.when(known, F.col("pickups"))), F.lit(0)).alias("in_cell"),
+        F.map_from_entries(F.collect_list(F.when(wanted, F.struct("hour", "pickups")))).alias("actual"))
+    zones = zones.groupBy("zone").agg(
+        F.sum("in_cell").alias("in_zone"), F.map_from_entries(F.collect_list(F.struct("week_hour", "in_cell"))).alias("cells"),
+        F.map_from_entries(F.flatten(F.collect_list(F.map_entries("actual")))).alias("actual"))
+    cell = lambda values, key, none: F.coalesce(F.try_element_at(values, key), none)
+    part = ((cell(F.col("cells"), week_hour, F.lit(0)) + POOLED_TRIPS * cell(usual, week_hour, F.lit(0.0)))
+            / (F.col("in_zone") + POOLED_TRIPS))
+    return (zones.select("*", F.explode(hours).alias("hour"))
             .select("zone", "hour", (weekly * F.col("in_zone") / year * part).alias("forecast"),
-                    F.coalesce("pickups", F.lit(0)).cast("long").alias("actual")))
+                    cell(F.col("actual"), F.col("hour"), F.lit(0)).cast("long").alias("actual")))

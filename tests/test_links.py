@@ -6,6 +6,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.functions.html_links import scan_page
 from farebox.operators import links
@@ -75,6 +76,23 @@ def test_manifest_golden(spark):
     assert headers == [(1, 2019)]
 
 
+def test_opened_sections_count_for_service_links_alone(spark):
+    # A made-up page: the first section of 2021 is open, the second is not; 2022 has another class altogether.
+    link = '<a title="Yellow Taxi Trip Records" href="https://example.com/trip-data/{}.parquet">x</a>'
+    page = "".join(f'<div class="{cls}" id="faq{year}">{link.format(name)}</div>' for cls, year, name in [
+        ("faq-answers open", 2021, "a"), ("faq-answers", 2021, "b"), ("faq-answers", 2021, "c"),
+        ("my-faq-answers", 2022, "d"), ("wide\nfaq-answers", 2022, "e"), ("FAQ-answers", 2023, "f")])
+    table = pages(spark, [page]).withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    anchors = links.page_anchors(table)
+    assert sorted((r.year, r.pos) for r in links.service_year_links(anchors).collect()) == [(2021, 0), (2022, 4)]
+    manifest = links.download_manifest(anchors)
+    assert [(r.year, r.pos) for r in manifest.collect()] == [(2021, 1)]
+    latest = links.latest_download_targets(manifest)
+    assert [r.target_path for r in latest.collect()] == ["YellowTaxi/2021/b.parquet"]
+    held = spark.createDataFrame([("YellowTaxi/2021/a.parquet",)], "path string")
+    assert [r.target_path for r in links.pending_downloads(latest, held).collect()] == ["YellowTaxi/2021/b.parquet"]
+
+
 def test_latest_and_pending(spark):
     older = ('<div class="faq-answers" id="faq2020"><a title="Yellow Taxi Trip Records" '
              'href="https://old.example/trip-data/y_2020-01.parquet">o</a></div>')
