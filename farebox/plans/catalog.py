@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import demand, fares, fleet, lake, links, profiles, unified, yellow, zones
-from farebox.streaming import daily_stream
+from farebox.plans import (anomalies, demand, fares, fleet, flow, hotspots, lake, links, pooling, profiles, quotes,
+                           travel_times, unified, yellow, zones)
+from farebox.streaming import daily_stream, silence, zone_board
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -69,6 +70,14 @@ JOBS: dict[str, Job] = {
     "zone_market_share": zones.zone_market_share,
     "zone_travel_times": zones.zone_travel_times,
     "zone_demand_forecast": zones.zone_demand_forecast,
+    "live_zone_board": zone_board.live_zone_board,
+    "silent_bases": silence.silent_bases,
+    "shareable_trips": pooling.shareable_trips,
+    "travel_time_sketches": travel_times.travel_time_sketches,
+    "zone_flow_rank": flow.zone_flow_rank,
+    "legacy_hotspots": hotspots.legacy_hotspots,
+    "demand_anomalies": anomalies.demand_anomalies,
+    "fare_estimates": quotes.fare_estimates,
 }
 
 # Jobs whose rows come back in a stated order.

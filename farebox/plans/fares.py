@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.sources.layouts import GREEN, HIGH_VOLUME, YELLOW, YELLOW_LEGACY
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_trips
 
 # Fare, tip and toll columns of each layout.
 AMOUNTS = {
@@ -32,7 +32,7 @@ def fare_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     parts = []
     for layout, (fare, tip, toll) in AMOUNTS.items():
-        trips = read_table(spark, root, layout.table)
+        trips = read_trips(spark, root, layout)
         parts.append(trips.select(F.lit(layout.service).alias("service"), layout.day(layout.pickup).alias("pickup"),
                                   F.col(fare).alias("fare"), F.col(tip).alias("tip"), F.col(toll).alias("toll")))
     negative = F.col("fare") < 0

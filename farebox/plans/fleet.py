@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farebox.functions.dates import day_of, month_of, seconds_between
 from farebox.functions.paths import service_of
 from farebox.sources.layouts import GREEN, HIGH_VOLUME, LAYOUTS
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_trips
 
 
 def company_monthly_report(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +28,7 @@ def company_monthly_report(spark: SparkSession, root: str) -> DataFrame:
     def total(amount: str) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0.0))
 
-    return (read_table(spark, root, HIGH_VOLUME.table).where("pickup_datetime is not null")
+    return (read_trips(spark, root, HIGH_VOLUME).where("pickup_datetime is not null")
             .groupBy("hvfhs_license_num", month_of("pickup_datetime").alias("month"))
             .agg(F.count("*").alias("trip_count"),
                  F.count_if(F.col("shared_request_flag") == "Y").alias("shared_requests"),
@@ -46,7 +46,7 @@ def peak_active_trips(spark: SparkSession, root: str) -> DataFrame:
     counted on its own: trips from the day before enter it at midnight.
     """
     trips = reduce(DataFrame.unionByName, [
-        read_table(spark, root, x.table).select(service_of("source_file").alias("service"),
+        read_trips(spark, root, x).select(service_of("source_file").alias("service"),
                                                 x.time(x.pickup).alias("pickup"), x.time(x.dropoff).alias("dropoff"))
         for x in (*LAYOUTS, GREEN)]).where("dropoff > pickup")
     last = day_of(F.col("dropoff") - F.expr("interval 1 microsecond"))

@@ -11,7 +11,7 @@ from farebox.functions.paths import service_of, source_year_of
 from farebox.plans.fares import AMOUNTS
 from farebox.plans.workspace import job_dir
 from farebox.sources.layouts import GREEN, LAYOUTS, TripLayout
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_trips
 
 SCHEMA = ("service string, source_year int, pickup timestamp_ntz, dropoff timestamp_ntz, pickup_zone long, "
           "dropoff_zone long, miles double, fare double, tip double, tolls double, source_file string")
@@ -46,7 +46,7 @@ def unified_trips(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """
     out, clean = out_dir or job_dir(spark, "unified_trips"), []
     for layout in (*LAYOUTS, GREEN):
-        trips, reason = read_table(spark, root, layout.table), fault(layout)
+        trips, reason = read_trips(spark, root, layout), fault(layout)
         clean.append(common_columns(trips.where(reason.isNull()).distinct(), layout))
         (trips.where(reason.isNotNull()).distinct().withColumn("reason", reason)
          .write.parquet(f"{out}/quarantined/{layout.table}"))

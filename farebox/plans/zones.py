@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farebox.functions.dates import day_of, month_of, seconds_between
 from farebox.plans.workspace import job_dir
 from farebox.sources.layouts import FOR_HIRE, GREEN, HIGH_VOLUME, YELLOW
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_trips
 
 # Layouts that name the zones of a trip; old yellow files hold coordinates instead.
 ZONED = (HIGH_VOLUME, YELLOW, FOR_HIRE, GREEN)
@@ -25,7 +25,7 @@ def zone_market_share(spark: SparkSession, root: str) -> DataFrame:
     Trips without a pickup time or zone are left out.
     """
     trips = reduce(DataFrame.unionByName, [
-        read_table(spark, root, x.table).select(month_of(x.pickup).alias("month"), F.col("PULocationID").alias("zone"),
+        read_trips(spark, root, x).select(month_of(x.pickup).alias("month"), F.col("PULocationID").alias("zone"),
                                                 F.lit(x.service).alias("service")) for x in ZONED])
     counts = (trips.where("month is not null and zone is not null")
               .groupBy("month", "zone", "service").agg(F.count("*").alias("trip_count")))
@@ -41,7 +41,7 @@ def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
     before the ranking, so a busy pair costs a row per duration rather than per trip.
     """
     trips = reduce(DataFrame.unionByName, [
-        read_table(spark, root, x.table).select(
+        read_trips(spark, root, x).select(
             F.col("PULocationID").alias("pickup_zone"), F.col("DOLocationID").alias("dropoff_zone"),
             seconds_between(x.pickup, x.dropoff).alias("seconds")) for x in ZONED])
     pair = ("pickup_zone", "dropoff_zone")
@@ -70,7 +70,7 @@ def zone_demand_forecast(spark: SparkSession, root: str, start: dt.datetime = dt
     # Zones by hours: a small table, read several times below.
     folder = job_dir(spark, "hourly_zone_pickups")
     hour = day_of(HIGH_VOLUME.pickup).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(HIGH_VOLUME.pickup))
-    (read_table(spark, root, HIGH_VOLUME.table).where("PULocationID is not null")
+    (read_trips(spark, root, HIGH_VOLUME).where("PULocationID is not null")
      .groupBy(F.col("PULocationID").alias("zone"), hour.alias("hour"))
      .agg(F.count("*").alias("pickups")).write.parquet(folder))
     counts = spark.read.schema("zone long, hour timestamp_ntz, pickups long").parquet(folder)

@@ -58,7 +58,7 @@ FOR_HIRE = TripLayout("fhv_trips", "For-HireVehicle", "Pickup_datetime", "DropOf
 LAYOUTS: tuple[TripLayout, ...] = (HIGH_VOLUME, YELLOW, YELLOW_LEGACY, FOR_HIRE)
 
 
-def _wall_clock_times(df: DataFrame) -> DataFrame:
+def wall_clock_times(df: DataFrame) -> DataFrame:
     """Instants as UTC wall-clock times, so no day depends on the session's time zone."""
     instants = [f.name for f in df.schema if isinstance(f.dataType, TimestampType)]
     return df.withColumns({c: wall_clock(quoted(c)) for c in instants}) if instants else df
@@ -66,7 +66,7 @@ def _wall_clock_times(df: DataFrame) -> DataFrame:
 
 def trip_days(df: DataFrame, layout: TripLayout) -> DataFrame:
     """Project trips of one layout onto the common day-key shape."""
-    df = _wall_clock_times(df)
+    df = wall_clock_times(df)
     miles = F.col(layout.miles).cast("double") if layout.miles else F.lit(None).cast("double")
     return df.select(
         F.lit(layout.service).alias("service"),
@@ -103,6 +103,6 @@ def pickup_times(df: DataFrame, layout: TripLayout) -> DataFrame:
 
     Text times count only when they are a real date and time.
     """
-    df = _wall_clock_times(df)
+    df = wall_clock_times(df)
     return df.select(F.lit(layout.service).alias("service"), F.col("source_file"),
                      layout.time(layout.pickup).alias("pickup_time"))

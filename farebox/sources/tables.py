@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.sources.layouts import LAYOUTS, TripLayout, trip_days
+from farebox.sources.layouts import LAYOUTS, TripLayout, trip_days, wall_clock_times
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_trips(spark: SparkSession, root: str, layout: TripLayout) -> DataFrame:
+    """The trips of one layout, all columns, with every time as wall-clock time."""
+    return wall_clock_times(read_table(spark, root, layout.table))
+
+
 def read_trip_days(spark: SparkSession, root: str,
                    layouts: tuple[TripLayout, ...] = LAYOUTS) -> DataFrame:
     """All trip tables of a folder projected onto the common day-key shape and stacked."""

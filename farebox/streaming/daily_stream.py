@@ -27,6 +27,7 @@ from farebox.operators import demand
 from farebox.plans.workspace import job_dir
 from farebox.sources.layouts import HIGH_VOLUME, trip_days
 from farebox.sources.tables import read_table, table_path
+from farebox.streaming.feeds import is_single_file
 
 
 def daily_summary_updates(trips: DataFrame) -> DataFrame:
@@ -72,14 +73,6 @@ def read_daily_table(spark: SparkSession, table_dir: str) -> DataFrame:
             .select(*[F.col("pickup") if c == "pickup" else F.col(f"r.{c}") for c in cols]))
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    """Whether a table path is one file rather than a folder of part files."""
-    listed = (spark.read.format("binaryFile").load(path)
-              .select("path").limit(2).collect())
-    leaf = path.rstrip("/").rsplit("/", 1)[-1]
-    return len(listed) == 1 and listed[0].path.rstrip("/").endswith("/" + leaf)
-
-
 def daily_summary_stream(spark: SparkSession, root: str, out_dir: str | None = None,
                          max_files_per_trigger: int = 64) -> DataFrame:
     """Run the streaming summary over the high-volume trip files of a folder, return the table.
@@ -95,7 +88,7 @@ def daily_summary_stream(spark: SparkSession, root: str, out_dir: str | None = N
     name = f"{HIGH_VOLUME.table}.parquet"
     path = table_path(root, HIGH_VOLUME.table)
     # A file stream reads folders: a table kept as one file is read from its folder by name.
-    source, glob = (root, name) if _is_single_file(spark, path) else (path, None)
+    source, glob = (root, name) if is_single_file(spark, path) else (path, None)
     query = start_daily_summary_stream(
         spark, source, schema, f"{out}/table", f"{out}/checkpoint",
         file_glob=glob, max_files_per_trigger=max_files_per_trigger)
