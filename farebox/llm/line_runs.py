@@ -1,10 +1,11 @@
 """Deleting runs of words that were seen before, in the same or an earlier document.
 
 A run is deleted when it has at least ``LEAST_WORDS`` words, wherever in a line or
-sentence it starts and ends. Windows of that many words are compared by their hash.
-So that not every window has to be sent around, each is first named by a key, the
-smallest hash of ``KEY_WORDS`` words in it. Equal windows have equal keys, so only
-windows whose key occurs twice are compared.
+sentence it starts and ends. Texts are first winnowed: of the hashes of ``KEY_WORDS``
+words in a row, the smallest in each window of ``LEAST_WORDS`` words is a fingerprint.
+Equal windows have equal fingerprints, so only around those that occur twice can there
+be a repeated run. There, texts are compared in every way that extends the match to
+both sides to a whole window. Exact copies of a text are found first and need none of this.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from farebox.llm.screening import screened
 from farebox.llm.shingles import hashes, mixed, words
 from farebox.llm.store import stored
 from farebox.sources.tables import read_table
 
 KEY_WORDS = 10
 LEAST_WORDS = 30  # words in a run that is deleted
+SENT = 50_000     # windows sent to Spark at once
 
 
 def run_hashes(word: np.ndarray, width: int) -> np.ndarray:
@@ -47,13 +50,14 @@ def window_keys(key: np.ndarray) -> np.ndarray:
     return key
 
 
-def without(text: str, places: np.ndarray) -> str:
-    """The text without the windows that start at the words numbered ``places``."""
+def without(text: str, places: np.ndarray | None) -> str:
+    """The text without the windows that start at the words numbered ``places``; None stands for all."""
     data = text.encode("utf-8", "surrogatepass")
     code = np.frombuffer(data, np.uint8)
     white = np.concatenate([[True], (code == 32) | ((code >= 9) & (code <= 13)), [True]])
     edges = np.flatnonzero(white[1:] != white[:-1])
     starts, ends = edges[::2], edges[1::2]
+    places = np.arange(len(starts) - LEAST_WORDS + 1) if places is None else places
     depth = np.zeros(len(starts) + 1, int)
     np.add.at(depth, places, 1)
     np.add.at(depth, places + LEAST_WORDS, -1)
@@ -73,7 +77,7 @@ def without(text: str, places: np.ndarray) -> str:
 
 
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every key of a text, and once more if it has several places there."""
+    """Every fingerprint of a text, and once more if it has several places there; texts without a window have none."""
     for batch in batches:
         rows = []
         for text in batch["text"]:
@@ -83,41 +87,52 @@ def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             key = np.sort(key)
             twice = np.searchsorted(key, named, "right") - np.searchsorted(key, named) > 1
             rows.append(np.concatenate([named, named[twice]]).view(np.int64))
-        yield pd.DataFrame({"doc": batch["doc"], "keys": pd.Series(rows, batch.index, dtype=object)})
+        yield batch[["doc_id", "doc", "copy"]].assign(keys=pd.Series(rows, batch.index, dtype=object))
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The windows with one of the keys; ``again`` marks those that stand further up in the same text."""
+    """The windows around one of the keys; ``again`` marks those that stand earlier in the same batch of texts."""
     for batch in batches:
-        rows = []
+        batch = batch.drop_duplicates("doc").sort_values(["doc_id", "doc"], ignore_index=True)
+        found, places = [], []
         for text, keys in zip(batch["text"], batch["keys"]):
             word = hashes(words(text))
-            places = np.flatnonzero(np.isin(window_keys(run_hashes(word, KEY_WORDS)), np.asarray(keys, np.int64).view(np.uint64)))
-            window = run_hashes(word, LEAST_WORDS)[places]
-            again = np.ones(len(places), bool)
-            again[np.unique(window, return_index=True)[1]] = False
-            # These need no comparison, so their hashes are spread: a text of one repeated word would meet in one task.
-            window[again] = mixed(window[again] + places[again].astype(np.uint64))
-            rows.append((window.view(np.int64), places.astype(np.int32), again))
-        yield pd.concat([batch[["doc_id", "doc"]].reset_index(drop=True),
-                         pd.DataFrame(rows, columns=["windows", "places", "again"])], axis=1)
+            places.append(np.flatnonzero(np.isin(window_keys(run_hashes(word, KEY_WORDS)), np.asarray(keys, np.int64).view(np.uint64))))
+            found.append(run_hashes(word, LEAST_WORDS)[places[-1]])
+        if not found:
+            continue
+        row, window, place = np.repeat(batch.index, list(map(len, places))), np.concatenate(found), np.concatenate(places)
+        again = np.ones(len(window), bool)
+        again[np.unique(window, return_index=True)[1]] = False
+        # These need no further comparison, so their hashes are spread: a common passage would meet in one task.
+        window[again] = mixed(window[again] + place[again].astype(np.uint64) + batch["doc"].to_numpy().view(np.uint64)[row[again]])
+        for start in range(0, len(window), SENT):
+            part = slice(start, start + SENT)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[row[part]], "doc": batch["doc"].to_numpy()[row[part]],
+                                "window": window[part].view(np.int64), "place": place[part].astype(np.int32), "again": again[part]})
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """For every text with windows seen before: ``doc`` (a hash of doc_id and text) and the ``places`` they start at."""
-    given = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc")).where(
+    """For every text with windows seen before: ``doc`` (a hash of doc_id and text) and the ``places`` they start at.
+
+    No places at all mean that an earlier document has the same text.
+    """
+    given = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"), F.xxhash64("text").alias("copy")).where(
         "doc_id is not null and text is not null")
-    keys = stored(given.select("doc", "text").mapInPandas(_keys, "doc long, keys array<long>"), "window-keys").select(
-        "doc", F.explode("keys").alias("key"))
+    texts = given.mapInPandas(_keys, "doc_id long, doc long, copy long, keys array<long>").where("size(keys) > 0")
+    texts = stored(texts.groupBy("copy").agg(F.min(F.struct("doc_id", "doc", "keys")).alias("first")).select("copy", "first.*"), "fingerprints")
+    copies = (given.select("doc_id", "doc", "copy").join(texts.select("copy", F.col("doc_id").alias("original")), "copy")
+              .where("doc_id > original").select("doc", F.expr("cast(array() as array<int>)").alias("places")).distinct())
+
+    keys = texts.select("doc", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    marked = keys.join(shared, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
-    windows = (given.join(marked, "doc").select("doc_id", "doc", "text", "keys")
-               .mapInPandas(_windows, "doc_id long, doc long, windows array<long>, places array<int>, again array<boolean>")
-               .select("doc_id", "doc", F.explode(F.arrays_zip("windows", "places", "again")).alias("x"))
-               .select("doc_id", "doc", F.col("x.windows").alias("window"), F.col("x.places").alias("place"), "x.again"))
+    marked = stored(keys.join(shared, "key").groupBy("doc").agg(F.collect_set("key").alias("keys")), "shared-fingerprints")
+    likely, _ = screened(given.select("doc_id", "doc", "text"), "doc", marked.select("doc"))
+    windows = likely.join(marked, "doc").select("doc_id", "doc", "text", "keys").mapInPandas(
+        _windows, "doc_id long, doc long, window long, place int, again boolean")
     first = F.first("doc").over(Window.partitionBy("window").orderBy("doc_id", "doc"))
     return (windows.withColumn("first", first).where("again or doc <> first")
-            .groupBy("doc").agg(F.collect_list("place").alias("places")))
+            .groupBy("doc").agg(F.collect_list("place").alias("places")).union(copies))
 
 
 def drop_repeated_runs(docs: DataFrame) -> DataFrame:
@@ -131,12 +146,16 @@ def drop_repeated_runs(docs: DataFrame) -> DataFrame:
     """
     @F.pandas_udf("string")
     def cut(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([t if p is None or t is None else without(t, np.asarray(p, int))
+        return pd.Series([t if p is None or t is None else without(t, np.asarray(p, int) if len(p) else None)
                           for t, p in zip(texts, places)], dtype=object)
 
-    found = stored(repeated_windows(docs), "repeated-windows").toDF("_doc", "_places")
-    return (docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["_doc"], "left")
-            .withColumn("text", cut("text", "_places")).select(*docs.columns))
+    found = stored(repeated_windows(docs), "repeated-windows")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
+    likely, others = screened(rows, "doc", found.select("doc"))
+    # Not to be called again for each condition on the new texts.
+    text = cut.asNondeterministic()("row.text", "places")
+    shorter = likely.join(found, "doc", "left").select(F.col("row").withField("text", text).alias("row"))
+    return shorter.union(others.select("row")).select("row.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

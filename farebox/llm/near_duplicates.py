@@ -218,12 +218,12 @@ def keep_one(docs: DataFrame) -> DataFrame:
     texts differ, and rows without a doc_id stay unless the group has one with it.
     Texts without words are nobody's duplicates.
     """
-    rows = numbered(docs, "_row", "rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("x")).select("x._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = numbered(docs.select(F.struct("*").alias("document")), "row", "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    kept = (rows.select("row", "document.doc_id").join(groups, "row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("x")).select("x.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 
 from farebox.llm.line_runs import LEAST_WORDS, drop_repeated_runs
+from farebox.llm.screening import screened
 
 
 def lines(text: str) -> list[str]:
@@ -96,3 +97,24 @@ def test_runs_that_start_and_end_inside_sentences(spark):
     got = {r.doc_id: r.text for r in drop_repeated_runs(docs.repartition(3)).collect()}
     assert {k: v.split() for k, v in got.items()} == _brute_words(rows)
     assert got[71] == "Intro\nnext line"
+
+
+def test_exact_copies_and_common_passages(spark):
+    rng = random.Random(6)
+    text, passage = _words(rng, 80), _words(rng, 45)
+    rows = [(3, text), (1, text), (2, text), (2, text), (4, f" {text}\n"), (5, "a short copy"), (6, "a short copy")]
+    rows += [(i, f"{_words(rng, 20)} {passage} {_words(rng, 20)}") for i in range(10, 40)]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, doc int, bits string")
+    got = drop_repeated_runs(docs.repartition(4))
+    assert got.columns == docs.columns
+    texts = sorted((r.doc_id, r.text.split()) for r in got.collect())
+    want = _brute_words(sorted({r for r in rows}))
+    assert texts == sorted((d, want[d]) for d, _ in rows)
+
+
+def test_screening_keeps_every_partner(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) as k", "id")
+    likely, others = screened(rows, "k", rows.where("id % 40 = 0").select("k"))
+    assert likely.where("id % 40 = 0").count() == 500 and others.where("id % 40 = 0").count() == 0
+    assert likely.count() + others.count() == 20_000 and likely.count() < 3000
+    assert screened(rows, "k", rows.limit(0).select("k"))[0].count() == 0
