@@ -21,25 +21,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the runs of words that earlier ones have; those with nothing else go."""
-    had_words = docs.withColumn("_had_words", F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)))
-    left = line_runs.drop_repeated_runs(had_words)
-    left = left.where(~F.col("_had_words") | F.col("text").rlike(r"\S")).drop("_had_words")
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    """Documents without the runs of words that earlier ones have.
+
+    Those that consist of such runs to the degree of near-duplicates are copies, and go
+    as a whole: scraps of them would look like texts of their own.
+    """
+    # All other columns travel in one, so none can clash with a helper.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    left = line_runs.drop_repeated_runs(docs.select("doc_id", "text", others.alias("others"), F.length("text").alias("had")))
+    whole = F.length("text") * 100 >= F.col("had") * (100 - near_duplicates.PERCENT)
+    length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    found = {c: F.col("text") if c == "text" else length.get(c, F.col("others")[c]) for c in docs.columns}
+    return left.where(F.col("text").isNull() | whole).select(*(value.alias(c) for c, value in found.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.keep_one(docs).select(*docs.columns)
+    return near_duplicates.keep_one(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the table ``benchmark``, each row judged by its own text."""
-    rows = numbered(docs, "_row", "rows")
-    hits = contamination.benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return rows.join(hits.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    rows = numbered(docs.select(F.struct("*").alias("document")), "row", "rows")
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    hits = contamination.benchmark_hits(texts, read_table(spark, sf_dir, "benchmark"))
+    return rows.join(hits.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
