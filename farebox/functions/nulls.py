@@ -1,4 +1,4 @@
-"""Null indicators and safe column references."""
+"""Safe column references."""
 
 from __future__ import annotations
 
@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def quoted(name: str) -> Column:
     """Column by its exact stored name, even one holding dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
-
-
-def null_indicator(name: str) -> Column:
-    """1 when the column is null, otherwise 0. NaN, blanks and the text "null" are values."""
-    return quoted(name).isNull().cast("int")

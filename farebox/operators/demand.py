@@ -81,11 +81,6 @@ def daily_summary(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def sort_by_day(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Order a daily table by its keys, then day ascending."""
-    return daily.orderBy(*keys, "pickup")
-
-
 def daily_event_counts(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per event and calendar day: ``keys..., event, day, count``.
 

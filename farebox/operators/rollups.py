@@ -8,7 +8,6 @@ days that had no pickups.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +61,3 @@ def file_trip_totals(summary_files: DataFrame) -> DataFrame:
             .agg(F.year(F.min("pickup")).alias("year"),
                  F.sum("trip_count").alias("trip"))
             .select("source_year", "year", "trip"))
-
-
-def union_yearly_totals(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack per-year results by column name, keeping duplicates."""
-    return reduce(DataFrame.unionByName, frames)

@@ -66,15 +66,11 @@ def test_link_naming(spark):
     assert df.select(F.lit(1)).count() == 2
 
 
-def test_null_indicator_and_date_parts(spark):
-    from farebox.functions.nulls import null_indicator
-
-    df = spark.createDataFrame([(None, dt.date(2019, 2, 28)), ("null", None), ("", None)],
-                               "`odd name` string, d date")
+def test_date_parts(spark):
+    df = spark.createDataFrame([(dt.date(2019, 2, 28),), (None,)], "d date")
     parts = dates.date_parts("d")
-    rows = [tuple(r) for r in df.select(null_indicator("odd name"), parts["year"], parts["month"],
-                                        parts["day"]).collect()]
-    assert rows == [(1, 2019, 2, 28), (0, None, None, None), (0, None, None, None)]
+    rows = [tuple(r) for r in df.select(parts["year"], parts["month"], parts["day"]).collect()]
+    assert rows == [(2019, 2, 28), (None, None, None)]
 
 
 def test_wall_clock_ignores_the_session_zone(spark):

@@ -128,12 +128,3 @@ def test_hourly_profile_counts_empty_hours_as_zero(spark):
     assert got[("Friday", 9)] == 0.5 and got[("Friday", 10)] == 0.5 and got[("Friday", 23)] == 0.5
     assert got[("Friday", 0)] == 0.0
     assert got[("Saturday", 0)] == 1.0
-
-
-def test_sort_by_day_and_stacked_totals(days):
-    daily = demand.daily_summary(days, ["source_year"])
-    ordered = [r.pickup for r in demand.sort_by_day(daily, ["source_year"]).collect()]
-    assert ordered == sorted(ordered)
-    totals = rollups.yearly_trip_totals(daily)
-    stacked = rollups.union_yearly_totals([totals, totals])
-    assert [tuple(r) for r in stacked.collect()] == [(2019, 2019, 5), (2019, 2019, 5)]

@@ -16,18 +16,11 @@ from farebox.sources.layouts import GREEN, HIGH_VOLUME, LAYOUTS
 from farebox.sources.tables import read_table
 from farebox.streaming import silence, zone_board
 from tests.conftest import data_dir
+from tests.made_up import made_up
 
 DAY = dt.datetime(2024, 3, 5)
 
 
-def made_up(spark, root: str, layout, rows: list[dict]) -> None:
-    """Add a file of made-up trips to a table: the given columns filled, the others null."""
-    table = read_table(spark, data_dir("sf0.001"), layout.table)
-    names = {f.name.lower(): f for f in table.schema}
-    filled = [tuple(next((v for k, v in row.items() if k.lower() == n), None) for n in names) for row in rows]
-    spark.createDataFrame(filled, table.schema).write.mode("append").parquet(os.path.join(root, f"{layout.table}.parquet"))
-
-
 def trip(pickup, zone=1, to=2, **more) -> dict:
     return {"pickup_datetime": pickup, "PULocationID": zone, "DOLocationID": to, "source_file": "HighVolume/2024/x_2024-03.parquet", **more}
 
