@@ -2,8 +2,10 @@
 
 The digests of all payloads are grouped first, as small rows: the page with the
 smallest id keeps its payload in a response record, every other page with the
-same bytes becomes a revisit record that refers to it. Archives are text files
-written and committed by Spark, so a lost executor leaves no half-written one.
+same bytes becomes a revisit record that refers to it. Payloads are never shuffled,
+but for those that become revisits. Archives are text files written and committed by
+Spark, so a lost executor leaves no half-written one. They are not compressed, so every
+record can be read on its own and a large file by many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from farebox.plans.workspace import job_dir
+from farebox.functions.dates import wall_clock
+from farebox.llm.screening import screened
+from farebox.plans.workspace import job_dir, stored
 from farebox.sources.tables import read_table
 
 VERSION = "WARC/1.1\r\n"
@@ -45,7 +49,7 @@ def _record() -> Column:
     return F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", _name("page_id")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(wall_clock(F.current_timestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x1f]", "")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         F.when(revisit, F.concat(line("WARC-Refers-To", _name("refers_to")), line("WARC-Profile", F.lit(PROFILE))))
@@ -65,11 +69,15 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     html = F.coalesce("html", F.lit(""))
     given = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).cast("long").alias("payload_bytes"),
                          base32_sha1(html).alias("payload_digest"))
+    given = given.withColumn("record", F.xxhash64("page_id", "payload_digest"))
     first = (given.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null"))
-    resolved = given.join(first, "payload_digest", "left").withColumn(
-        "refers_to", F.when((F.col("payload_bytes") >= least_bytes) & (F.col("page_id") != F.col("first")), F.col("first")))
-    (resolved.select(_record().alias("value")).write.option("lineSep", "\n").option("compression", "gzip")
+    key = ["record", "page_id", "payload_digest"]
+    revisits = stored(given.select(*key).join(first, "payload_digest")
+                      .where(F.col("page_id") != F.col("first")).select(*key, F.col("first").alias("refers_to")).distinct(), "revisits")
+    likely, others = screened(given, "record", revisits)
+    resolved = likely.join(revisits, key, "left").unionByName(others, allowMissingColumns=True)
+    (resolved.select(_record().alias("value")).write.option("lineSep", "\n").option("compression", "none")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 

@@ -7,7 +7,7 @@ that a model is trained on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farebox.sources.tables import read_table
 
@@ -60,9 +60,13 @@ def perspectives(conversations: DataFrame) -> DataFrame:
         safe(F.coalesce("text", F.lit(""))).alias("text"))
     speakers = turns.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    instructions = F.flatten(F.collect_list(F.filter("turns", lambda t: t["role"] == SYSTEM)).over(earlier))
-    parts = parts.select("conv_id", "part", F.concat(instructions, "turns").alias("turns"))
+    # Of a dialogue's other turns, only the instructions are gathered.
+    instructions = turns.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("part", "turn", "role", "text"))).alias("instructions"))
+    earlier = F.transform(F.filter("instructions", lambda t: t["part"] < F.col("part")),
+                          lambda t: F.struct(t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text")))
+    parts = parts.join(instructions, "conv_id", "left").select(
+        "conv_id", "part", F.when(F.col("instructions").isNull(), F.col("turns")).otherwise(F.concat(earlier, "turns")).alias("turns"))
     joined = F.array_join(F.transform("segments", lambda x: F.concat(x["head"], x["body"])), "")
     return (parts.join(speakers, "conv_id").select("conv_id", "speaker", "part", _rendered("turns", "speaker").alias("segments"))
             .select("conv_id", "speaker", "part", joined.alias("text"), _masks("segments").alias("masks")))

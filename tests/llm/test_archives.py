@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import os
+import re
 
 from farebox.llm.archives import VERSION, read_archives, write_archives
 
@@ -39,3 +41,18 @@ def test_no_pages(spark, scratch_dir):
     path = os.path.join(scratch_dir, "none")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert read_archives(spark, path).count() == 0
+
+
+def test_dates_are_utc_and_records_stand_alone(spark, scratch_dir):
+    zone, path = spark.conf.get("spark.sql.session.timeZone"), os.path.join(scratch_dir, "warc")
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "a"), (3, "u", "b")], "page_id long, url string, html string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        write_archives(pages, path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = b"".join(open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.startswith("part-")).decode()
+    dates = [dt.datetime.strptime(x, "%Y-%m-%dT%H:%M:%SZ") for x in re.findall(r"WARC-Date: (\S+)", text)]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert len(dates) == 3 and all(abs(now - d) < dt.timedelta(minutes=10) for d in dates)
+    assert text.count("WARC/1.1\r\n") == 3 and text.count("WARC-Type: revisit") == 1

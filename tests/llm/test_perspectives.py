@@ -30,3 +30,17 @@ def test_every_part_begins_with_the_instructions_so_far(spark):
         system("Be kind.") + system("Be brief.") + own("three")]
     assert [[r.text[m.start:m.end] for m in r.masks] for _, r in sorted(got.items())] == [
         [f"{x}<|im_end|>\n"] for x in ("one", "two", "three")]
+
+
+def test_long_dialogues_in_parts_and_empty_tables(spark):
+    rows = [(1, i, "system" if i % 50 == 0 else ("ann", "bo")[i % 2], f"turn {i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.speaker, r.part): r for r in perspectives(docs.repartition(3)).collect()}
+    assert len(got) == 2 * 4
+    for (speaker, part), r in got.items():
+        # Every instruction of earlier parts, then the turns of this one, each under its heading.
+        want = [t for t in rows if t[1] // 64 == part or t[1] // 64 < part and t[2] == "system"]
+        heading = lambda role: "system" if role == "system" else "assistant" if role == speaker else f"user name={role}"
+        assert r.text == "".join(f"<|im_start|>{heading(role)}\n{text}<|im_end|>\n" for _, _, role, text in want)
+        assert [r.text[m.start:m.end] for m in r.masks] == [f"{t[3]}<|im_end|>\n" for t in want if t[2] == speaker]
+    assert perspectives(docs.limit(0)).count() == 0
