@@ -49,6 +49,39 @@ def test_altered_copies_of_items_with_several_ids_are_found(spark):
         {(1, i, round(41 / 51, 6)) for i in range(2)} | {(2, i, round(45 / 47, 6)) for i in range(2, 22)})
 
 
+def test_hits_are_those_of_a_search_through_all_windows(spark):
+    rng = random.Random(31)
+    vocabulary = [_prose(rng, 1) + str(i) for i in range(300)]
+    text = lambda n: rng.choices(vocabulary, k=n)
+    common = text(12)  # a phrase that several items and clean documents share
+    items = [(i, text(10 + 5 * i) + common * (i % 2)) for i in range(8)]
+    items += [(20, items[3][1]), (21, items[3][1]), (3, items[3][1]), (22, common[:9])]
+    docs = [(100, common), (101, text(4)), (102, items[4][1][:24])]
+    for i in range(60):
+        passage = list(rng.choice(items)[1])
+        for _ in range(rng.randrange(3)):
+            passage[rng.randrange(len(passage))] = "changed"
+        docs.append((i, text(rng.randrange(40)) + passage + text(rng.randrange(40))))
+    docs.append((500, sum((text(30) + w for _, w in docs[3:40]), [])))  # one long document with many passages
+    docs.append(docs[5])
+
+    shingles = lambda words: [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    holders = Counter(s for _, own in {(i, frozenset(shingles(w))) for i, w in items} for s in own)
+    want = {}
+    for item, words in items:
+        own = set(shingles(words))
+        whole = sum(1 / holders[s] for s in own)
+        for doc, body in docs:
+            for start in range(max(1, len(body) - len(words) + 1)):
+                window = set(shingles(body[start:start + len(words)]))
+                likeness = sum(1 / holders[s] for s in window & own) / (whole + len(window - own) * whole / len(own))
+                if likeness >= 0.75 - 1e-12:
+                    want[doc, item] = max(want.get((doc, item), 0), round(likeness, 6))
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string")
+    hits = contamination.benchmark_hits(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert len(hits) == len(want) > 50 and {(h.doc_id, h.item_id): round(h.similarity, 6) for h in hits} == want
+
+
 def test_viterbi_finds_the_best_of_all_label_sequences():
     rng = np.random.default_rng(0)
     for _ in range(50):
@@ -92,6 +125,32 @@ def test_training_sees_boilerplate_far_down_in_long_documents(spark, monkeypatch
     assert len(symbols) == 25 and symbols.max() == 1
 
 
+def test_label_model_gives_exact_chances():
+    # Two voters on eight texts: one speaks up on three of them, the other on one of these and one more.
+    votes = np.array([[1, 0], [1, 0], [1, 1], [0, 1], [0, 0], [0, 0], [0, 0], [0, 0]], float)
+    # All four texts with a vote begin as toxic. Votes per class, with the expectation and the smoothing added:
+    first = ((3 + 0.27 + 0.01) / 5) / ((0.03 + 0.01) / 5)    # 82
+    second = ((2 + 0.18 + 0.01) / 5) / ((0.02 + 0.01) / 5)   # 73
+    silence = (0.05 / 5) / ((4 + 0.5) / 5)                   # 1/90
+    odds = [first, first, first * second, second, silence, silence, silence, silence]
+    assert np.allclose(toxicity.posterior(votes, rounds=1), [x / (1 + x) for x in odds])
+    assert np.allclose([first, second, 1 / silence], [82, 73, 90])
+    # A voter that repeats another adds nothing.
+    assert np.allclose(toxicity.posterior(np.column_stack([votes, votes[:, 0]])), toxicity.posterior(votes))
+
+
+def test_labels_choose_voters_and_nothing_else(spark, monkeypatch):
+    seen, posterior = [], toxicity.posterior
+    monkeypatch.setattr(toxicity, "posterior", lambda votes: seen.append(votes) or posterior(votes))
+    rows = [(i, f"plain words stand here {'scum' if i % 4 == 0 else 'dumb'} number {i}") for i in range(300)] + [(0, None), (7, "")]
+    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(None, 1), (4, None)], "doc_id long, toxic int")
+    scorer = toxicity.fit(docs, labels)
+    assert scorer.score("such scum " * 30_000) >= toxicity.TOXIC > scorer.score("plain dumb words")  # the labels clear "dumb"
+    toxicity.fit(docs, labels.withColumn("toxic", labels.toxic * 0))
+    assert seen[0].any(axis=1).mean() < 0.5 and seen[1].any(axis=1).mean() > 0.9  # without toxic examples all rules vote
+
+
 def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
     rng = random.Random(9)
     marks = ["idiot", "scum", "clown", "zzorg", "qqual"]  # two of them are in no lexicon
