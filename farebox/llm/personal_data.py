@@ -1,11 +1,13 @@
 """Personal data in documents: exact kinds, and look-alikes chosen by boosted trees.
 
 Four kinds are found by their format and checked (octets, digits, Luhn sums).
-Wider generators propose further spans that may overlap them: numbers and spelled
-out addresses. Gradient-boosted trees learn from the checked spans what such data
-look like and what stands around them. A threshold calibrated on other examples
-chooses the proposals that are added. All of it is DataFrame and ML pipeline work
-inside Spark's JVM.
+Wider generators propose further spans, which may overlap them and each other: long
+numbers, numbers in groups, spelled out addresses, hosts, and whatever follows a
+telling word. Gradient-boosted trees learn from the checked spans what such data look
+like and what stands before them. They don't see the marks that the checks ask for, so
+that data without these can still be recognised. A threshold calibrated on other
+examples chooses the proposals that are added; of overlapping ones the likelier stays.
+All of it is DataFrame and ML pipeline work inside Spark's JVM.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ KINDS = ["email", "ip", "card", "phone"]
 LIKELY = "likely"        # kind of the spans that the trees add
 SAMPLE = 20_000          # proposals that the trees are trained on, at most; all others calibrate the threshold
 PRECISION = 0.9          # share of checked spans among the calibration examples above the threshold
+LEAF = 20                # examples behind each decision of the trees, at least: they can't single out a few unchecked spans
 AROUND = 16              # characters of context before a proposal
 
 # Possessive forms of the plain expressions: the same matches, without backtracking in long texts.
@@ -34,10 +37,16 @@ EXPRESSIONS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-PROPOSALS = (r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){7,18}(?![0-9A-Za-z])"
-             r"|[A-Za-z0-9._-]{1,40}\x20?[(\[]?(?:@|\bat\b)[)\]]?\x20?[A-Za-z0-9-]{1,40}\x20?(?:\.|[(\[]?\bdot\b[)\]]?)\x20?[A-Za-z]{2,10}")
-CUES = r"(?i)(tel|phone|call|fax|card|visa|account|mail|contact|address|host|ip)\W*$"
-FEATURES = ["length", "digits", "blanks", "dots", "dashes", "brackets", "plus", "at", "longest", "first", "cue", "after_mark"]
+CUES = "tel|phone|call|fax|card|visa|account|mail|contact|address|host|ip"
+GENERATORS = {
+    "number": r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){7,18}(?![0-9A-Za-z])",
+    "groups": r"(?<![0-9A-Za-z])[0-9]{2,5}(?:[\x20./-][0-9]{2,5}){2,4}(?![0-9A-Za-z])",
+    "spelled": (r"[A-Za-z0-9._-]{1,40}\x20?[(\[]?(?:@|\bat\b)[)\]]?\x20?[A-Za-z0-9-]{1,40}"
+                r"\x20?(?:\.|[(\[]?\bdot\b[)\]]?)\x20?[A-Za-z]{2,10}"),
+    "host": r"(?<![0-9A-Za-z:])(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7})(?![0-9A-Za-z:])",
+    "cued": rf"(?<=\b(?i:{CUES})[:=]?\x20)[+(]?[0-9A-Za-z][^\s,;]{{5,60}}",
+}
+FEATURES = ["digits", "grouped", "dots", "dashes", "brackets", "letters", "longest", "cue", "after_mark", *GENERATORS]
 SPANS = "array<struct<start: int, end: int, found: string, before: string>>"
 
 
@@ -82,9 +91,30 @@ def _features(span: str) -> dict[str, Column]:
     count = lambda marks: (F.length(text) - F.length(F.regexp_replace(text, marks, ""))).cast("double")
     longest = F.array_max(F.transform(F.split(text, "[^0-9]+"), lambda x: F.length(x))).cast("double")
     return dict(zip(FEATURES, [
-        F.length(text).cast("double"), count("[0-9]"), count(" "), count(r"\."), count("-"), count(r"[()\[\]]"), count(r"\+"),
-        count("@"), longest, F.coalesce(F.regexp_extract(text, "([0-9])", 1).try_cast("double"), F.lit(-1.0)),
-        before.rlike(CUES).cast("double"), before.rlike(r"""[="':]\s*$""").cast("double")]))
+        F.round(count("[0-9]") / 4), text.rlike("[0-9][ .-][0-9]").cast("double"), count(r"\."), count("-"), count(r"[()\[\]]"),
+        F.round(count("[A-Za-z]") / 4), longest,
+        before.rlike(rf"(?i)\b({CUES})\W*$").cast("double"), before.rlike(r"""[="':]\s*$""").cast("double"),
+        *((F.col(f"{span}.generator") == g).cast("double") for g in GENERATORS)]))
+
+
+def _proposed(text: str) -> Column:
+    """The spans of all generators, each with its generator's name."""
+    def named(generator: str) -> Column:
+        return F.transform(_found(text, GENERATORS[generator]), lambda s: s.withField("generator", F.lit(generator)))
+
+    return F.concat(*map(named, GENERATORS))
+
+
+def _disjoint(spans: Column) -> Column:
+    """``(start, end, chance)`` in order of their starts without overlaps: the likelier of two stays, then the longer, then the first."""
+    worth = lambda s: F.struct(s["chance"], s["end"] - s["start"])
+
+    def step(kept: Column, s: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        return (F.when((F.size(kept) == 0) | (last["end"] <= s["start"]), F.concat(kept, F.array(s)))
+                .when(worth(s) > worth(last), F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(s))).otherwise(kept))
+
+    return F.aggregate(F.array_sort(spans), F.expr("cast(array() as array<struct<start: int, end: int, chance: double>>)"), step)
 
 
 def _threshold(scores: DataFrame) -> float | None:
@@ -101,44 +131,44 @@ def _threshold(scores: DataFrame) -> float | None:
 
 
 def _likely(spans: DataFrame) -> DataFrame:
-    """The proposals ``(row, start, end)`` that the trees take for personal data though no check confirms them."""
+    """The proposals ``(row, start, end, chance)`` that the trees take for personal data though no check confirms them."""
     inside = F.exists("known", lambda k: (k["start"] < F.col("x.end")) & (k["end"] > F.col("x.start")))
     proposed = spans.select("row", "known", F.explode("proposed").alias("x")).select(
-        "row", "x.start", "x.end", inside.cast("double").alias("label"), *(c.alias(n) for n, c in _features("x").items()))
+        "row", "x.start", "x.end", F.col("x.generator").alias("generator"), inside.cast("double").alias("label"), *(c.alias(n) for n, c in _features("x").items()))
     proposed = stored(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposed)
-                      .select("row", "start", "end", "label", "features", F.xxhash64("row", "start").alias("draw")), "proposals")
-    train = stored(proposed.where("draw % 2 = 0").orderBy("draw", "row", "start").limit(SAMPLE), "proposal-sample")
+                      .select("row", "start", "end", "label", "features", F.xxhash64("row", "start", "end", "generator").alias("draw")), "proposals")
+    train = stored(proposed.where("draw % 2 = 0").orderBy("draw", "row", "start", "end").limit(SAMPLE), "proposal-sample")
     labels, last = train.agg(F.countDistinct("label"), F.max("draw")).first()
     if labels < 2:
-        return proposed.where("false").select("row", "start", "end")
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1, maxBins=32).fit(train)
+        return proposed.where("false").select("row", "start", "end", F.lit(0.0).alias("chance"))
+    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1, maxBins=32, minInstancesPerNode=LEAF).fit(train)
     scores = stored(model.transform(proposed).select(
         "row", "start", "end", "label", F.round(vector_to_array("probability")[1], 2).alias("chance"),
         ((F.col("draw") % 2 != 0) | (F.col("draw") > last)).alias("unseen")), "proposal-scores")
     threshold = _threshold(scores.where("unseen"))
-    return scores.where((F.col("label") == 0) & (F.col("chance") >= F.lit(threshold))).select("row", "start", "end")
+    return scores.where((F.col("label") == 0) & (F.col("chance") >= F.lit(threshold))).select("row", "start", "end", "chance")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every document's personal data: ``doc_id``, a list of spans per kind, and the ``likely`` ones.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Spans have
-    ``start`` and ``end`` in code points, the end exclusive. There is a row per
+    ``start`` and ``end`` in code points, the end exclusive; ``likely`` ones overlap no others. There is a row per
     input row, repeated rows and rows without a doc_id included; null and empty
     texts have no spans.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     empty = F.expr(f"cast(array() as {SPANS})")
-    number = F.col("text").rlike(r"[0-9@]|\bdot\b")
+    number = F.col("text").rlike(r"[0-9@]|\bdot\b")  # every kind and every generator but "cued" needs one; words alone tell nothing
     found = {k: F.when(F.contains("text", F.lit(NEEDED[k])) & number, F.filter(_found("text", e), partial(_valid, k)))
              .otherwise(empty) for k, e in EXPRESSIONS.items()}
     spans = stored(text.select(F.monotonically_increasing_id().alias("row"), "doc_id", *(c.alias(k) for k, c in found.items()),
-                               F.when(number, _found("text", PROPOSALS)).otherwise(empty).alias("proposed")), "spans")
+                               F.when(number, _proposed("text")).alias("proposed")), "spans")
     added = _likely(spans.select("row", "proposed", F.concat(*KINDS).alias("known")).where("size(proposed) > 0"))
-    added = added.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(LIKELY))
+    added = added.groupBy("row").agg(_disjoint(F.collect_set(F.struct("start", "end", "chance"))).alias(LIKELY))
     bare = lambda k: F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k)
     return spans.join(added, "row", "left").select(
-        "doc_id", *map(bare, KINDS), F.coalesce(LIKELY, F.expr("cast(array() as array<struct<start: int, end: int>>)")).alias(LIKELY))
+        "doc_id", *map(bare, KINDS), F.coalesce(bare(LIKELY), F.expr("cast(array() as array<struct<start: int, end: int>>)")).alias(LIKELY))
 
 
 def joined(kinds: list[str]) -> Column:

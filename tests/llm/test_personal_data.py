@@ -46,4 +46,22 @@ def test_all_proposals_outside_the_training_calibrate_the_threshold(spark, monke
     monkeypatch.setattr(personal_data, "_threshold", lambda scores: counted.append(scores.count()) or threshold(scores))
     rows = [(i, f"call +44 20 7946 {i:04}" if i % 2 else f"part 12345{i:06}") for i in range(400)]
     assert find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).count() == 400
-    assert counted == [350]
+    assert counted == [550]  # two generators propose the phone numbers, one the part numbers; 50 proposals train
+
+
+def test_unchecked_data_are_added_where_they_look_like_checked_ones(spark):
+    texts = [f"please call +44 20 7946 {i:04} today" for i in range(1000, 1400)]          # checked
+    texts += [f"the part 1234{i:07} is in stock" for i in range(400)]                        # no personal data
+    texts += [f"please call 020 7946 {i:04} today" for i in range(2000, 2010)]            # lacks the plus sign
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (None, texts[-1])], "doc_id long, text string")
+    got = find_personal_data(docs).collect()
+    added = {(r.doc_id, (texts[r.doc_id] if r.doc_id is not None else texts[-1])[s.start:s.end]) for r in got for s in r.likely}
+    assert len(got) == len(texts) + 2
+    assert added == {(i, texts[i][12:25]) for i in range(800, 810)} | {(None, texts[-1][12:25])}
+
+
+def test_the_likelier_of_overlapping_spans_stays(spark):
+    rows = [([(0, 5, 0.9), (3, 9, 0.95), (9, 12, 0.9), (9, 11, 0.9), (20, 22, 0.9)], [(3, 9), (9, 12), (20, 22)]), ([], [])]
+    frame = spark.createDataFrame([(r,) for r, _ in rows], "spans array<struct<start: int, end: int, chance: double>>")
+    got = frame.select(personal_data._disjoint(frame.spans).alias("x")).collect()
+    assert [[(s.start, s.end) for s in r.x] for r in got] == [want for _, want in rows]
