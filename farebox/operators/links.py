@@ -1,11 +1,12 @@
 """Download links from stored copies of the data portal's listing page.
 
-Pages are scanned once per task with ``mapInArrow`` (the HTML scan is the only
-Python on executors); everything after that is built-in Spark: exploding
-answer sections, matching service titles against a fixed four-entry lookup
-expressed as a map literal (no join), picking the latest page per target path
-with a partially aggregated ``max_by``, and an anti-join against the lake's
-file listing.
+Each page is scanned once by a plain Python function, the only Python on
+executors. Spark hands it a hundred pages at a time, where an Arrow batch may hold
+all pages of a task, so its memory doesn't grow with their number. Everything after
+that is built-in Spark: exploding answer sections, matching service titles against
+a fixed four-entry lookup expressed as a map literal (no join), picking the latest
+page per target path with a partially aggregated ``max_by``, and an anti-join
+against the lake's file listing.
 """
 
 from __future__ import annotations
@@ -30,31 +31,17 @@ SERVICE_YEARS = {
     "For-Hire Vehicle Trip Records": (2015, 2024),
 }
 
-ANCHOR_SCHEMA = ("page_id long, fetched_at timestamp_ntz, pos int, title string, href string, "
-                 "sections array<int>, listed array<int>")
+ANCHORS = "array<struct<pos:int,title:string,href:string,sections:array<int>,listed:array<int>>>"
 HEADING_SCHEMA = "page_id long, year int"
 
-_ANCHOR_ARROW = pa.schema([
-    ("page_id", pa.int64()), ("fetched_at", pa.timestamp("us")), ("pos", pa.int32()),
-    ("title", pa.string()), ("href", pa.string()), ("sections", pa.list_(pa.int32())),
-    ("listed", pa.list_(pa.int32())),
-])
 _HEADING_ARROW = pa.schema([("page_id", pa.int64()), ("year", pa.int32())])
 
 
-def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = {n: [] for n in _ANCHOR_ARROW.names}
-        for pid, fetched, html in zip(batch.column("page_id").to_pylist(),
-                                      batch.column("fetched_at").to_pylist(),
-                                      batch.column("html").to_pylist()):
-            if html is None:
-                continue
-            scan = scan_page(html)
-            for anchor, listed in zip(scan.anchors, scan.listed):
-                for name, value in zip(_ANCHOR_ARROW.names, (pid, fetched, *anchor, listed)):
-                    cols[name].append(value)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ANCHOR_ARROW)
+def _anchors(html: str | None) -> list[tuple] | None:
+    if html is None:
+        return None
+    scan = scan_page(html)
+    return [(*anchor, listed) for anchor, listed in zip(scan.anchors, scan.listed)]
 
 
 def _heading_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +60,7 @@ def _heading_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _ship_page_scan() -> None:
     """Send the page scan to Python workers with each task.
 
-    Workers then need only PySpark and pyarrow, not this package, so the job
+    Workers then need only PySpark, not this package, so the job
     also runs where the package is installed on the Spark driver alone.
     """
     for module in (html_links, sys.modules[__name__]):
@@ -99,8 +86,9 @@ def _spread(pages: DataFrame) -> DataFrame:
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Every anchor with an href of every page, in document order, with its sections."""
     _ship_page_scan()
+    scan = F.udf(_anchors, ANCHORS, useArrow=False)
     return (_spread(pages.select("page_id", F.col("fetched_at").cast("timestamp_ntz"), "html"))
-            .mapInArrow(_anchor_batches, ANCHOR_SCHEMA))
+            .select("page_id", "fetched_at", F.inline(scan("html"))))
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

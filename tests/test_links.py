@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+import resource
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +115,32 @@ def test_latest_and_pending(spark):
     assert links.pending_downloads(latest, held.limit(0)).count() == 1
 
 
+def _worker_peaks(batches):
+    for batch in batches:
+        peak = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+        yield pa.RecordBatch.from_pydict({"mb": pa.array([peak] * batch.num_rows, pa.int64())})
+
+
+@pytest.mark.parametrize("scan", [links.extract_links])
+def test_memory_does_not_follow_the_number_of_pages(spark, monkeypatch, scan):
+    # Workers are kept per environment, so a new variable gives new ones, whose peak this test alone sets.
+    monkeypatch.setitem(spark.sparkContext.environment, "FAREBOX_TEST_WORKERS", scan.__name__)
+    cores = spark.sparkContext.defaultParallelism
+
+    def peak(pages_per_task: int) -> int:
+        # Made-up pages: a small page and 80 KB of comment.
+        html = F.concat(F.lit(GOLDEN + "<!--"), F.repeat(F.lit("x"), 80_000), F.lit("-->"))
+        table = spark.range(0, cores * pages_per_task, 1, cores).select(
+            F.col("id").alias("page_id"), F.lit("2024-01-01").cast("timestamp_ntz").alias("fetched_at"),
+            html.alias("html"))
+        assert scan(table).select("page_id").distinct().count() == cores * pages_per_task
+        return max(r.mb for r in spark.range(0, cores, 1, cores).mapInArrow(_worker_peaks, "mb long").collect())
+
+    # A reused worker keeps some memory of its first task, so the second run counts.
+    _, few, many = (peak(n) for n in (100, 100, 900))
+    assert many - few < 40
+
+
 _COMMENT = re.compile(r"<!--.*?-->", re.S)
 _ANCHOR = re.compile(r"<a\s([^>]*)>", re.I)
 _ATTR = re.compile(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
