@@ -12,9 +12,7 @@ against the lake's file listing.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +30,7 @@ SERVICE_YEARS = {
 }
 
 ANCHORS = "array<struct<pos:int,title:string,href:string,sections:array<int>,listed:array<int>>>"
-HEADING_SCHEMA = "page_id long, year int"
-
-_HEADING_ARROW = pa.schema([("page_id", pa.int64()), ("year", pa.int32())])
+HEADINGS = "array<int>"
 
 
 def _anchors(html: str | None) -> list[tuple] | None:
@@ -44,17 +40,8 @@ def _anchors(html: str | None) -> list[tuple] | None:
     return [(*anchor, listed) for anchor, listed in zip(scan.anchors, scan.listed)]
 
 
-def _heading_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, years = [], []
-        for pid, html in zip(batch.column("page_id").to_pylist(),
-                             batch.column("html").to_pylist()):
-            if html is None:
-                continue
-            for year in scan_page(html).headings:
-                ids.append(pid)
-                years.append(year)
-        yield pa.RecordBatch.from_pydict({"page_id": ids, "year": years}, schema=_HEADING_ARROW)
+def _headings(html: str | None) -> list[int] | None:
+    return None if html is None else scan_page(html).headings
 
 
 def _ship_page_scan() -> None:
@@ -99,8 +86,9 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def year_section_headers(pages: DataFrame) -> DataFrame:
     """``page_id, year`` of each collapsed year heading; a repeated heading gives one row."""
     _ship_page_scan()
+    scan = F.udf(_headings, HEADINGS, useArrow=False)
     return (_spread(pages.select("page_id", "html"))
-            .mapInArrow(_heading_batches, HEADING_SCHEMA))
+            .select("page_id", F.explode(scan("html")).alias("year")))
 
 
 def _service_titles() -> list:

@@ -121,7 +121,7 @@ def _worker_peaks(batches):
         yield pa.RecordBatch.from_pydict({"mb": pa.array([peak] * batch.num_rows, pa.int64())})
 
 
-@pytest.mark.parametrize("scan", [links.extract_links])
+@pytest.mark.parametrize("scan", [links.extract_links, links.year_section_headers])
 def test_memory_does_not_follow_the_number_of_pages(spark, monkeypatch, scan):
     # Workers are kept per environment, so a new variable gives new ones, whose peak this test alone sets.
     monkeypatch.setitem(spark.sparkContext.environment, "FAREBOX_TEST_WORKERS", scan.__name__)
