@@ -14,6 +14,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lake_path(uri: Column | str) -> Column:
+    """``service/year/file`` of a lake file, whether its folders are plain or ``key=value``.
+
+    It is cut at the slashes, since a regular expression for the end of a path is tried at each of its characters,
+    for every row.
+    """
+    service, year = (F.substring_index(F.substring_index(F.substring_index(_col(uri), "/", -n), "/", 1), "=", -1)
+                     for n in (3, 2))
+    return F.concat_ws("/", service, year, file_name(uri))
+
+
 def service_of(path: Column | str) -> Column:
     """First path segment: the service folder."""
     return F.get(F.split(_col(path), "/"), 0)

@@ -2,7 +2,8 @@
 
 The lake stores one Parquet file per service and month under
 ``{root}/{service}/{year}/{file}``; an older layout keeps ``{root}/{year}/{file}``.
-Folder names are plain, not ``key=value``, so the folder to read is chosen in
+Folder names are plain, or ``key=value`` where Spark laid the lake out with
+``partitionBy("service", "source_year")``; the folder to read is chosen in
 the path before the scan, and ``source_file`` / ``source_year`` come from each
 row's file path.
 
@@ -16,10 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.functions.paths import file_name, service_of, source_year_of
-
-# The last three segments of a file URI: service/year/file.
-_LAKE_RELATIVE = r"([^/]+/[^/]+/[^/]+)$"
+from farebox.functions.paths import file_name, lake_path, service_of, source_year_of
 
 
 def with_source_year(df: DataFrame) -> DataFrame:
@@ -47,8 +45,12 @@ def select_folder(df: DataFrame, year: int, service: str | None = None) -> DataF
 
 
 def _with_relative_path(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "source_file", F.regexp_extract(F.col("_metadata.file_path"), _LAKE_RELATIVE, 1))
+    return df.withColumn("source_file", lake_path("_metadata.file_path"))
+
+
+def folder_pattern(name: str) -> str:
+    """Pattern of a folder's plain name and of its ``key=value`` name."""
+    return name if name == "*" else f"{{{name},*={name}}}"
 
 
 def read_lake(spark: SparkSession, lake_root: str, service: str, year: int | None = None,
@@ -63,7 +65,7 @@ def read_lake(spark: SparkSession, lake_root: str, service: str, year: int | Non
     ``schema``, or ``farebox.sources.layout_groups`` to read them per layout.
     """
     folder = "*" if year is None else str(int(year))
-    path = f"{lake_root.rstrip('/')}/{service}/{folder}/*.parquet"
+    path = f"{lake_root.rstrip('/')}/{folder_pattern(service)}/{folder_pattern(folder)}/*.parquet"
     if schema is not None:
         df = spark.read.schema(schema).parquet(path)
     else:
@@ -89,7 +91,7 @@ def list_lake_files(spark: SparkSession, lake_root: str) -> DataFrame:
                .option("pathGlobFilter", "*.parquet")
                .load(lake_root))
     return listing.select(
-        F.regexp_extract("path", _LAKE_RELATIVE, 1).alias("path"),
+        lake_path("path").alias("path"),
         F.col("length"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
@@ -111,8 +113,7 @@ def lake_file_rows(spark: SparkSession, lake_root: str) -> DataFrame:
             .option("ignoreCorruptFiles", "false")
             .option("ignoreMissingFiles", "false")
             .parquet(f"{lake_root.rstrip('/')}/*/*/*.parquet"))
-    return (rows.select(F.regexp_extract(F.col("_metadata.file_path"), _LAKE_RELATIVE, 1)
-                        .alias("source_file"))
+    return (rows.select(lake_path("_metadata.file_path").alias("source_file"))
             .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
 
 

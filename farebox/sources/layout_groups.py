@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farebox.functions.paths import lake_path
 from farebox.operators.normalize import YELLOW_ALIASES, YELLOW_SCHEMA, normalize_trips
-from farebox.sources.lake import _LAKE_RELATIVE, with_source_year
+from farebox.sources.lake import folder_pattern, with_source_year
 
 _LAYOUT_ARROW = pa.schema([("path", pa.string()), ("layout", pa.string())])
 
@@ -52,7 +53,7 @@ def file_layouts(spark: SparkSession, lake_root: str, service: str) -> DataFrame
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     listing = (spark.read.format("binaryFile")
                .option("pathGlobFilter", "*.parquet")
-               .load(f"{lake_root.rstrip('/')}/{service}/*/")
+               .load(f"{lake_root.rstrip('/')}/{folder_pattern(service)}/*/")
                .select("path"))
     return listing.mapInArrow(_layout_batches, "path string, layout string")
 
@@ -66,8 +67,7 @@ def read_layout_groups(spark: SparkSession, lake_root: str, service: str) -> lis
     frames = []
     for layout in sorted(groups):
         df = spark.read.parquet(*sorted(groups[layout]))
-        frames.append(df.withColumn(
-            "source_file", F.regexp_extract(F.col("_metadata.file_path"), _LAKE_RELATIVE, 1)))
+        frames.append(df.withColumn("source_file", lake_path("_metadata.file_path")))
     return frames
 
 

@@ -52,6 +52,18 @@ def test_read_lake_and_listing(spark, scratch_dir):
     assert sum(counts.values()) == 3
 
 
+def test_folders_named_by_key_and_value(spark, scratch_dir):
+    build_lake(spark, f"{scratch_dir}/plain")
+    plain = lake.read_lake(spark, f"{scratch_dir}/plain", "HighVolume")
+    (plain.drop("source_file").withColumn("service", F.lit("HighVolume"))
+     .write.partitionBy("service", "source_year").parquet(f"{scratch_dir}/keyed"))
+    keyed = lake.read_lake(spark, f"{scratch_dir}/keyed", "HighVolume")
+    assert keyed.drop("source_file").exceptAll(plain.drop("source_file")).count() == 0 and keyed.count() == 3
+    assert lake.read_lake(spark, f"{scratch_dir}/keyed", "HighVolume", 2019).count() == 2
+    rows = lake.lake_file_rows(spark, f"{scratch_dir}/keyed").collect()
+    assert {r.source_file.rsplit("/", 1)[0] for r in rows} == {"HighVolume/2019", "HighVolume/2020"}
+
+
 def test_year_folders_stay_apart(spark, scratch_dir):
     build_lake(spark, scratch_dir)
     days = trip_days(lake.read_lake(spark, scratch_dir, "HighVolume"), HIGH_VOLUME)
